@@ -8,6 +8,7 @@ is ``""``. Reading binds a declared schema by name from the header line.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cabwise.sources.tables import conform
@@ -27,6 +28,11 @@ def csv_sink(df: DataFrame, path: str, header: bool = True) -> str:
     return path
 
 
+# What the reader yields for a quoted empty field ("") so it stays apart from
+# NULL (an unquoted empty field); string columns map it back to "".
+_EMPTY_MARK = "\u0000empty\u0000"
+
+
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None, header: bool = True) -> DataFrame:
     """Read a CSV folder. With a schema, columns are bound by header name and cast;
     without one, types are inferred from the data (an extra full scan)."""
@@ -36,7 +42,15 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None,
         ignoreTrailingWhiteSpace="false",
         timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
         enforceSchema="false",
+        emptyValue=_EMPTY_MARK,
+    )
+    df = reader.option("inferSchema", "true").csv(path) if schema is None else reader.schema(schema).csv(path)
+    restored = df.select(
+        *[
+            F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, T.StringType)
+            else F.col(f.name)
+            for f in df.schema.fields
+        ]
     )
-    if schema is None:
-        return reader.option("inferSchema", "true").csv(path)
-    return conform(reader.schema(schema).csv(path), schema)
+    return restored if schema is None else conform(restored, schema)
