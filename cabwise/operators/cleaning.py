@@ -25,8 +25,13 @@ def distinct_rows(df: DataFrame) -> DataFrame:
 
 
 def complete_cases(df: DataFrame, subset=None) -> DataFrame:
-    """Drop a row if any of ``subset`` (default: every column) is NULL or NaN."""
-    return df.na.drop(how="any", subset=subset)
+    """Drop a row if any of ``subset`` (default: every column) is NULL or NaN.
+
+    Written as one plain predicate per column rather than ``na.drop``: Catalyst
+    infers simple not-null constraints from these, which keeps planning fast
+    when the complete rows are joined to tables derived from themselves.
+    """
+    return df.where(all_present(list(subset) if subset is not None else df.columns, df))
 
 
 def all_present(cols, df: DataFrame | None = None) -> Column:
