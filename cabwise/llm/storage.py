@@ -1,0 +1,19 @@
+"""Intermediate tables in the session's shared folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from cabwise.storage import fresh_folder
+
+
+def saved(table: DataFrame, name: str) -> DataFrame:
+    """The table written once to the shared folder and read back.
+
+    Later steps then start from files that every executor can reach: nothing
+    above is computed again, also not after an executor is lost.
+    """
+    spark = table.sparkSession
+    path = fresh_folder(spark, name)
+    table.write.parquet(path)
+    return spark.read.schema(table.schema).parquet(path)
