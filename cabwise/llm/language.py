@@ -150,12 +150,12 @@ def learn_languages(labelled: DataFrame, least_rate: float = 2e-6, least_share:
 
 
 def identify_languages(docs: DataFrame, model: LanguageFilter, text_column: str = "text") -> DataFrame:
-    """`docs` without its text, with lang_pred and score.
+    """`docs` without its text, with lang_pred and score in place of any columns of these names.
 
     lang_pred is `und`, with score 0, where the text is null or has no letter.
     A text whose letters are all unknown gets the first language, with score 0.
     """
-    others = [f for f in docs.schema.fields if f.name != text_column]
+    others = [f for f in docs.schema.fields if f.name not in (text_column, "lang_pred", "score")]
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

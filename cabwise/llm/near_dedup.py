@@ -246,16 +246,9 @@ def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column
     Of rows that repeat both id and text, one stays. Texts without words stay.
     """
     classes = near_duplicate_classes(docs, id_column, text_column)
-    surplus = classes.where(F.col("class_id") != F.col(id_column)).select(
-        F.col(id_column).alias("_surplus_id"), F.col("digest").alias("_surplus_digest")
-    )
-    digest = F.md5(F.col(text_column))
-    return (
-        docs.withColumn("_digest", digest)
-        .join(surplus.distinct(), (F.col(id_column) == F.col("_surplus_id")) & (F.col("_digest") == F.col("_surplus_digest")), "left_anti")
-        .dropDuplicates([id_column, "_digest"])
-        .drop("_digest")
-    )
+    surplus = classes.where(F.col("class_id") != F.col(id_column)).select(F.col(id_column).alias("id"), "digest").distinct()
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_column).alias("id"), F.md5(text_column).alias("digest"))
+    return rows.join(surplus, ["id", "digest"], "left_anti").dropDuplicates(["id", "digest"]).select("row.*")
 
 
 def document_classes(spark: SparkSession, tables_dir: str) -> DataFrame:

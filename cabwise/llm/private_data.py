@@ -145,31 +145,33 @@ def find_private_data(docs: DataFrame, id_column: str = "doc_id", text_column: s
     """`docs` with `base` (the spans found by pattern) and `spans` (those and the disclosing terms outside them).
 
     Null texts count as empty and have no spans. Offsets are code points.
+    Columns named base or spans are replaced.
     """
-    text = F.coalesce(F.col(text_column), F.lit(""))
+    row = F.struct(*(F.col(c) for c in docs.columns if c not in ("base", "spans"))).alias("row")
     # Written once, since each text is searched with four patterns and read three times.
-    based = saved(docs.withColumn("base", base_spans(text)), "base-spans")
+    based = saved(docs.select(row, base_spans(F.coalesce(F.col(text_column), F.lit(""))).alias("base")), "base-spans")
+    whole = F.col("row")[text_column]
+    text = F.coalesce(whole, F.lit(""))
     terms = saved(disclosing_terms(based.select(text.alias("text"), "base")), "terms")
     if terms.isEmpty():
-        return based.withColumn("spans", F.col("base"))
+        return based.select("row.*", "base", F.col("base").alias("spans"))
     listed = F.broadcast(terms) if terms.count() <= MOST_BROADCAST else terms
     by_doc = (
-        based.where(F.col(text_column).isNotNull())
-        .select(F.xxhash64(text_column).alias("_text"), F.explode(F.array_distinct(_words(F.col(text_column)))).alias("term"))
+        based.where(whole.isNotNull())
+        .select(F.xxhash64(whole).alias("key"), F.explode(F.array_distinct(_words(whole))).alias("term"))
         .join(listed, "term")
-        .groupBy("_text")
-        .agg(F.array_join(F.sort_array(F.collect_set("term")), "|").alias("_terms"))
+        .groupBy("key")
+        .agg(F.array_join(F.sort_array(F.collect_set("term")), "|").alias("terms"))
     )
-    pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), F.col("_terms"), F.lit(r")(?![\p{L}\p{N}])"))
+    pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), F.col("terms"), F.lit(r")(?![\p{L}\p{N}])"))
     outside = F.filter(
         matches(text, pattern, "term"),
         lambda term: ~F.exists("base", lambda b: (b["start"] < term["end"]) & (term["start"] < b["end"])),
     )
     return (
-        based.withColumn("_text", F.xxhash64(text_column))
-        .join(by_doc, "_text", "left")
-        .withColumn("spans", F.when(F.col("_terms").isNull(), F.col("base")).otherwise(F.array_sort(F.concat("base", outside))))
-        .drop("_text", "_terms")
+        based.withColumn("key", F.xxhash64(whole))
+        .join(by_doc, "key", "left")
+        .select("row.*", "base", F.when(F.col("terms").isNull(), F.col("base")).otherwise(F.array_sort(F.concat("base", outside))).alias("spans"))
     )
 
 

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabwise.llm.words import mix, text_chunks
@@ -104,7 +104,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES)
 
 
 def score_quality(docs: DataFrame, model: NeighbourVote, text_column: str = "text") -> DataFrame:
-    """`docs` with a column `quality_score`; null and empty texts are scored as texts without any pattern."""
+    """`docs` with a column `quality_score`, in place of one of that name; null and empty texts are scored as texts without any pattern."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")
@@ -115,11 +115,16 @@ def score_quality(docs: DataFrame, model: NeighbourVote, text_column: str = "tex
     return docs.withColumn("quality_score", scores(F.col(text_column)))
 
 
+def is_held_out(doc_id: Column) -> Column:
+    """Whether a document's label is kept for measuring: a fifth of them, by a checksum of the id."""
+    return F.coalesce(F.crc32(doc_id.cast("string")) % 5 == 0, F.lit(False))
+
+
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quality of every document, learned from the four fifths of the labels that aren't held out."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
-    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    held_out = is_held_out(F.col("doc_id"))
     scored = score_quality(docs.select("doc_id", "text"), learn_quality(docs, labels.where(~held_out)))
     return scored.select(
         "doc_id",

@@ -205,7 +205,7 @@ def _definition(tokenizer_path: str) -> str:
 def encode_documents(docs: DataFrame, tokenizer_path: str, text_column: str = "text") -> DataFrame:
     """`docs` without its text, with ids (little-endian 32-bit numbers) and decoded, the text made from them again.
 
-    Null texts count as empty and have no ids.
+    Null texts count as empty and have no ids. Columns named ids or decoded are replaced.
     """
     context = docs.sparkSession.sparkContext
     # Spark's own folder for files that it sends to all executors.
@@ -213,7 +213,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, text_column: str = "t
         file.write(learn_lexicon(docs, tokenizer_path, text_column))
     context.addFile(file.name)
     name, definition = os.path.basename(file.name), context.broadcast(_definition(tokenizer_path))
-    others = [f for f in docs.schema.fields if f.name != text_column]
+    others = [f for f in docs.schema.fields if f.name not in (text_column, "ids", "decoded")]
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         with open(SparkFiles.get(name), "rb") as lexicon:

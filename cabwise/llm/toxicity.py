@@ -122,7 +122,7 @@ def learn_toxicity(docs: DataFrame, grades: DataFrame, examples: int = EXAMPLES)
 
 
 def grade_toxicity(docs: DataFrame, model: OrdinalModel, text_column: str = "text") -> DataFrame:
-    """`docs` with a column `severity`, the expected grade; null and empty texts get that of a text without known words."""
+    """`docs` with a column `severity`, the expected grade, in place of one of that name; null and empty texts get that of a text without known words."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")
