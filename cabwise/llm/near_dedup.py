@@ -11,10 +11,10 @@ coordinate with a probability equal to their weighted Jaccard similarity.
 
 Bands of the signature are join keys. The pairs that share a band are checked
 exactly, and verified links are joined to classes. A band shared by a large
-group never yields all its pairs: first each member is compared with one
-pivot, which joins true copies to one class; only members that remain in
-different classes are compared further, in growing shares, until each such
-pair has been checked.
+group never yields all its pairs: each member is paired with one pivot, which
+joins most copies to one class. Where a band's members remain in different
+classes, they are compared exactly in blocks of bounded size, and only the
+links that hold a block's classes together leave it.
 """
 
 from __future__ import annotations
@@ -35,8 +35,10 @@ from cabwise.llm.words import CHUNK_BYTES, hashed_shingles, mix, text_chunks
 WIDTH = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 24, 6
-# Pivots per shared band in the second round; each later round takes eight times as many.
-PIVOTS = 16
+# Cells and texts in a block of the comparison within bands.
+BLOCK_CELLS, BLOCK_TEXTS = 200_000, 1000
+# Ids that are broadcast at most (about 16 bytes each); more are joined by shuffling.
+MOST_BROADCAST = 2_000_000
 
 
 def weighted_cells(texts: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -125,21 +127,52 @@ def _cell_lists(batches: Iterator[pd.DataFrame], width: int) -> Iterator[pd.Data
             owner, cells = weighted_cells(texts, width)
             ends = np.cumsum(np.bincount(owner, minlength=len(texts)))[:-1]
             part = batch.iloc[first : first + len(texts)][["node"]].copy()
-            part["cells"] = [c.tobytes() for c in np.split(cells, ends)]
+            part["cells"] = [c.tobytes() for c in np.split((cells >> np.uint64(32)).astype(np.uint32), ends)]
             yield part
 
 
 def weighted_jaccard(left: list[bytes], right: list[bytes]) -> np.ndarray:
-    """Exact weighted Jaccard similarity of cell lists, pair by pair."""
-    sizes = [np.array([len(cells) // 8 for cells in side]) for side in (left, right)]
+    """Weighted Jaccard similarity of cell lists (32-bit numbers), pair by pair."""
+    sizes = [np.array([len(cells) // 4 for cells in side]) for side in (left, right)]
     pair = np.concatenate([np.repeat(np.arange(len(left)), size) for size in sizes]).astype(np.uint64)
-    cells = np.frombuffer(b"".join([*left, *right]), np.uint64)
-    keys = np.sort((pair << np.uint64(44)) | (cells >> np.uint64(20)))
-    both = (keys[1:][keys[1:] == keys[:-1]] >> np.uint64(44)).astype(np.int64)
+    keys = np.sort((pair << np.uint64(32)) | np.frombuffer(b"".join([*left, *right]), np.uint32))
+    both = (keys[1:][keys[1:] == keys[:-1]] >> np.uint64(32)).astype(np.int64)
     common = np.bincount(both, minlength=len(left))
     return common / np.maximum(sizes[0] + sizes[1] - common, 1)
 
 
+def similar_texts(cells: list[bytes], similarity: float) -> np.ndarray:
+    """Which texts of a block have at least that weighted Jaccard similarity, as a square of booleans."""
+    sizes = np.array([len(c) // 4 for c in cells])
+    owner = np.repeat(np.arange(len(cells)), sizes)
+    _, column, seen = np.unique(np.frombuffer(b"".join(cells), np.uint32), return_inverse=True, return_counts=True)
+    shared = np.flatnonzero(seen > 1)
+    place = np.full(len(seen), -1)
+    place[shared] = np.arange(len(shared))
+    column = place[column]
+    common = np.zeros((len(cells), len(cells)), np.float32)
+    for first in range(0, len(shared), 4096):
+        chosen = (column >= first) & (column < first + 4096)
+        holds = np.zeros((len(cells), min(4096, len(shared) - first)), np.float32)
+        holds[owner[chosen], column[chosen] - first] = 1
+        common += holds @ holds.T
+    return common >= similarity * (sizes[:, None] + sizes - common)
+
+
+def _block_links(block: pd.DataFrame, similarity: float) -> pd.DataFrame:
+    """One link for each text of a block that isn't the first of its class there."""
+    block = block.sort_values("node")
+    similar = similar_texts(list(block["cells"]), similarity)
+    np.fill_diagonal(similar, True)
+    label, before = np.arange(len(block)), None
+    while not np.array_equal(label, before):
+        before = label
+        label = np.where(similar, label, len(block)).min(axis=1)
+        label = label[label]
+    node, later = block["node"].to_numpy(), label < np.arange(len(block))
+    return pd.DataFrame({"a": node[label[later]], "b": node[later]})
+
+
 def _verified(batches: Iterator[pd.DataFrame], similarity: float) -> Iterator[pd.DataFrame]:
     for batch in batches:
         size = (batch["cells_a"].str.len() + batch["cells_b"].str.len()).cumsum()
@@ -179,54 +212,47 @@ def near_duplicate_classes(
     shared = banded.groupBy("band").agg(F.min("node").alias("first"), F.max("node").alias("last"), F.count("*").alias("n"))
     members = banded.join(shared.where("first < last").drop("last"), "band")
     members = saved(members.join(distinct.select("node", "weight", "sketch"), "node"), "bands")
+    chosen = saved(members.groupBy("node").count().select("node"), "candidates")
     candidates = saved(
-        texts.join(members.select("node").distinct(), "node", "left_semi").mapInPandas(
+        texts.join(F.broadcast(chosen) if chosen.count() <= MOST_BROADCAST else chosen, "node", "left_semi").mapInPandas(
             lambda batches: _cell_lists(batches, width), "node long, cells binary"
         ),
         "cells",
     )
-    most_differing = _most_differing(bands * rows, similarity)
-
-    def pairs_with(pivots: DataFrame, others: DataFrame) -> DataFrame:
-        """Pairs in a common band whose sizes and sketches allow the similarity."""
-        pivots = pivots.select("band", *(F.col(c).alias(f"pivot_{c}") for c in ("node", "component", "weight", "sketch")))
-        near = (
-            (F.col("component") != F.col("pivot_component"))
-            & (F.least("weight", "pivot_weight") >= similarity * F.greatest("weight", "pivot_weight"))
-            & (_differing("sketch", "pivot_sketch", bands * rows) <= most_differing)
-        )
-        pairs = others.join(pivots, "band").where(near)
-        return pairs.select(F.least("node", "pivot_node").alias("a"), F.greatest("node", "pivot_node").alias("b")).distinct()
-
-    def verified(pairs: DataFrame) -> DataFrame:
-        sides = pairs.join(candidates.select(F.col("node").alias("b"), F.col("cells").alias("cells_b")), "b").join(
-            candidates.select(F.col("node").alias("a"), F.col("cells").alias("cells_a")), "a"
-        )
-        return saved(sides.mapInPandas(lambda batches: _verified(batches, similarity), "a long, b long"), "verified")
 
-    alone = members.withColumn("component", F.col("node"))
-    tested = saved(pairs_with(alone.where("node = first"), alone), "pairs")
-    links = verified(tested)
+    # Each band's first member is its pivot; sizes and sketches rule out most pairs that aren't similar.
+    pivots = members.where("node = first").select("band", *(F.col(c).alias(f"pivot_{c}") for c in ("node", "weight", "sketch")))
+    near = (
+        (F.col("node") != F.col("pivot_node"))
+        & (F.least("weight", "pivot_weight") >= similarity * F.greatest("weight", "pivot_weight"))
+        & (_differing("sketch", "pivot_sketch", bands * rows) <= _most_differing(bands * rows, similarity))
+    )
+    pairs = saved(members.join(pivots, "band").where(near).select(F.col("pivot_node").alias("a"), F.col("node").alias("b")).distinct(), "pairs")
+    sides = pairs.join(candidates.select(F.col("node").alias("b"), F.col("cells").alias("cells_b")), "b").join(
+        candidates.select(F.col("node").alias("a"), F.col("cells").alias("cells_a")), "a"
+    )
+    links = saved(sides.mapInPandas(lambda batches: _verified(batches, similarity), "a long, b long"), "links")
     components = connected_components(links)
-    before, after = 0, PIVOTS
-    while True:
-        labelled = members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        apart = labelled.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        # Each member has its turn as pivot once, in an order that differs from band to band.
-        turn = F.pmod(F.xxhash64("band", "node"), F.lit(1 << 30)) / (1 << 30) * F.col("n")
-        unsettled = saved(
-            labelled.where(F.col("n") > before).join(apart.where("low < high"), "band").withColumn("turn", turn), "unsettled"
+
+    labelled = members.where("n > 2").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    apart = (
+        labelled.groupBy("band")
+        .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.sum("weight").alias("cells"), F.count("*").alias("texts"))
+        .where("low < high")
+        .select("band", F.ceil(F.greatest(F.col("cells") / BLOCK_CELLS, F.col("texts") / BLOCK_TEXTS)).cast("int").alias("blocks"))
+    )
+    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    unsettled = saved(labelled.join(apart, "band").select("band", "node", "blocks", block.alias("block")), "unsettled")
+    if not unsettled.isEmpty():
+        other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
+        found = (
+            unsettled.select("band", "node", "block", other)
+            .select("band", "node", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+            .join(candidates, "node")
+            .groupBy("band", "low", "high")
+            .applyInPandas(lambda block: _block_links(block, similarity), "a long, b long")
         )
-        if unsettled.isEmpty():
-            break
-        pivots = unsettled.where((F.col("turn") >= before) & (F.col("turn") < after))
-        pairs = saved(pairs_with(pivots, unsettled).join(tested, ["a", "b"], "left_anti"), "pairs")
-        found = verified(pairs)
-        if not found.isEmpty():
-            links = links.union(found)
-            components = connected_components(links)
-        tested = tested.union(pairs)
-        before, after = after, after * 8
+        components = connected_components(links.union(saved(found.distinct(), "block-links")))
 
     classes = copies.join(components, "node", "left").select("digest", F.coalesce("component", "node").alias("class_id"))
     return (
