@@ -97,15 +97,17 @@ def export_sample(spark: SparkSession, tables_dir: str, out_path: str | None = N
 # --------------------------------------------------------------------------- segmentation
 
 
-def segment(trips: DataFrame, k: int = 5, seed: int = SEED):
-    """Fit scaler + k-means on eligible trips; return (model, scored rows).
+def segment(trips: DataFrame, k: int = 5, seed: int = SEED, keep=(), model_path: str | None = None):
+    """Fit scaler + k-means on eligible trips; return (model, scored rows, cached input).
 
-    Only the three features are kept and persisted for the iterative fit.
-    Cluster ids are renumbered by ascending centre (miles, then fare, then
-    seconds) so that ids are stable across runs with equal centres.
+    The three features and the columns in ``keep`` stay on the scored rows; the
+    features are persisted for the iterative fit. Cluster ids are renumbered by
+    ascending centre (miles, then fare, then seconds) so that ids are stable
+    across runs with equal centres. The model is saved to ``model_path``.
     """
-    rows = clustering.persist(clustering.eligible(trips.select(*CLUSTER_FEATURES), CLUSTER_FEATURES))
+    rows = clustering.persist(clustering.eligible(trips.select(*CLUSTER_FEATURES, *keep), CLUSTER_FEATURES))
     model = clustering.fit_kmeans(rows, CLUSTER_FEATURES, k=k, seed=seed)
+    model.write().save(model_path or fresh_folder(trips.sparkSession, "segments-model"))
     return model, clustering.score_kmeans(rows, model), rows
 
 
@@ -126,10 +128,10 @@ def segment_profile(scored: DataFrame) -> DataFrame:
 def segment_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, scored, rows = segment(tables.trips(spark, tables_dir))
     out = round_doubles(segment_profile(scored), 6)
-    return _materialise(out, rows)
+    return materialise(out, rows)
 
 
-def _materialise(out: DataFrame, cached: DataFrame) -> DataFrame:
+def materialise(out: DataFrame, cached: DataFrame) -> DataFrame:
     """Compute a model-sized result (a few rows) now, then release the cached input."""
     result = out.sparkSession.createDataFrame(out.collect(), out.schema)
     cached.unpersist()
@@ -187,6 +189,21 @@ FROM winners
 )
 
 
+def fitted_cluster_map(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+    """The map of the clusters that k-means finds.
+
+    ``out_path`` holds the fitted ``model``, each eligible trip with its
+    cluster and pickup point (``trips``) and the scatter marks (``marks``).
+    """
+    out_path = out_path or fresh_folder(spark, "fitted-clusters")
+    _, scored, rows = segment(tables.trips(spark, tables_dir), keep=PICKUP_POINT, model_path=f"{out_path}/model")
+    scored.select(*CLUSTER_FEATURES, *PICKUP_POINT, "cluster").write.parquet(f"{out_path}/trips")
+    rows.unpersist()
+    assigned = spark.read.parquet(f"{out_path}/trips")
+    cluster_scatter_points(assigned).write.parquet(f"{out_path}/marks")
+    return cluster_map(assigned)
+
+
 # --------------------------------------------------------------------------- cluster scatter
 
 
@@ -393,31 +410,31 @@ def tip_scatter(spark: SparkSession, tables_dir: str) -> DataFrame:
 CLASSIFIER_FEATURES = ["trip_miles", "trip_seconds", "tips", "extras"]
 
 
-def payment_training_data(trips: DataFrame, seed: int = SEED):
-    """Complete rows with a frequency-ranked label, split 70/30 by a seeded draw.
-
-    Returns (labelled rows with a ``side`` column, label code table, classes).
-    """
-    rows = complete_cases(trips)
-    codes = stats.frequency_codes(rows, "payment_type")
-    labelled = stats.encode(rows.select(*CLASSIFIER_FEATURES, "payment_type"), "payment_type", codes, "label")
-    classes = codes.count()
-    return split_sides(labelled, (0.7, 0.3), seed), codes, classes
-
-
-def train_payment_classifier(trips: DataFrame, seed: int = SEED, standardize: bool = False):
-    """Fit the 4-10-5-classes network on the training side; score the test side.
+def train_payment_classifier(trips: DataFrame, seed: int = SEED, standardize: bool = False, out_path: str | None = None):
+    """Fit the 4-10-5-classes network on the training side of complete rows; score the test side.
 
+    The sides are drawn once and written, so that every later read sees the
+    same ones. ``out_path`` then holds ``split``, ``codes`` (the label table),
+    ``model`` and ``scored`` (the test rows with their predicted payment type).
     Returns (ClassifierRun, accuracy report DataFrame, scored test rows).
     """
-    split, codes, classes = payment_training_data(trips, seed)
-    train = split.where(F.col("side") == "train")
-    test = split.where(F.col("side") == "test")
+    spark = trips.sparkSession
+    out_path = out_path or fresh_folder(spark, "payment-classifier")
+    rows = complete_cases(trips).select(*CLASSIFIER_FEATURES, "payment_type")
+    split_sides(rows, (0.7, 0.3), seed).write.partitionBy("side").parquet(f"{out_path}/split")
+    split = spark.read.parquet(f"{out_path}/split")
+    stats.frequency_codes(split, "payment_type").write.parquet(f"{out_path}/codes")
+    codes = spark.read.parquet(f"{out_path}/codes")
+    classes = codes.count()
+    labelled = stats.encode(split, "payment_type", codes, "label")
+    train = labelled.where(F.col("side") == "train")
     model = classification.fit_mlp(train, CLASSIFIER_FEATURES, classes, seed=seed, standardize=standardize)
+    model.write().save(f"{out_path}/model")
     names = codes.select(F.col("code").cast("double").alias("prediction"), F.col("value").alias("predicted_payment_type"))
-    scored = model.transform(test).join(names, "prediction", "left")
-    report = classification.accuracy_report(scored, train, classes)
-    return classification.ClassifierRun(model, codes, classes), report, scored
+    predicted = model.transform(labelled.where(F.col("side") == "test")).join(names, "prediction", "left")
+    predicted.select(*CLASSIFIER_FEATURES, "payment_type", "label", "prediction", "predicted_payment_type").write.parquet(f"{out_path}/scored")
+    scored = spark.read.parquet(f"{out_path}/scored")
+    return classification.ClassifierRun(model, codes, classes), classification.accuracy_report(scored, train, classes), scored
 
 
 def payment_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,17 +2,23 @@
 
 An analysis whose folder already holds a completed result (Spark's
 ``_SUCCESS`` marker) is not run again, so a rerun after a stop redoes only the
-unfinished ones. A failing analysis is reported and does not stop the others.
+unfinished ones. A failing analysis is reported, its cause is logged, and it
+does not stop the others.
 """
 
 from __future__ import annotations
 
+import logging
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cabwise.plans import reference_analyses as ra
 from cabwise.sources.tables import read_trips
 from cabwise.storage import fresh_folder
 
+log = logging.getLogger(__name__)
+
 ANALYSES = [
     "export_sample",
     "activity_map",
@@ -31,14 +37,14 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def _result(name: str, trips: DataFrame, folder: str, seed: int) -> DataFrame:
-    """The DataFrame an analysis produces (export_sample writes and reads back)."""
+    """The DataFrame an analysis produces (export_sample writes a folder of its own for each attempt and reads it back)."""
     if name == "export_sample":
-        return ra.export_trip_sample(trips, f"{folder}/rows", seed=seed)
+        return ra.export_trip_sample(trips, f"{folder}/rows-{uuid.uuid4().hex[:12]}", seed=seed)
     if name == "activity_map":
         return ra.activity_points(trips)
     if name == "segment_trips":
-        _, scored, _ = ra.segment(trips, seed=seed)
-        return ra.segment_profile(scored)
+        _, scored, rows = ra.segment(trips, seed=seed)
+        return ra.materialise(ra.segment_profile(scored), rows)
     if name == "screen_numeric":
         return ra.screen(ra.screen_numeric_rows(trips), ra.NUMERIC_COLUMNS, "tips")
     if name == "tip_model":
@@ -68,6 +74,7 @@ def run_analyses(spark: SparkSession, trips_path: str, out_dir: str, seed: int =
             rows = spark.read.parquet(f"{folder}/result").count()
             report.append((name, "ok", rows))
         except Exception:
+            log.exception("analysis %s failed", name)
             report.append((name, "failed", None))
     return spark.createDataFrame(report, "analysis string, status string, output_rows long")
 

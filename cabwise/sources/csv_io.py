@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cabwise.sources.tables import conform
+from cabwise.sources.export_lines import header_to_column, normalise_name
+from cabwise.sources.tables import TRIP_SCHEMA, conform
+from cabwise.storage import saved
 
 _WRITE_OPTIONS = {
     "header": "true",
@@ -34,17 +36,21 @@ _EMPTY_MARK = "\u0000empty\u0000"
 
 
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None, header: bool = True) -> DataFrame:
-    """Read a CSV folder. With a schema, columns are bound by header name and cast;
-    without one, types are inferred from the data (an extra full scan)."""
+    """Read a CSV folder whose files share one header; text may hold line breaks.
+
+    With a schema, columns are bound by header name and cast; without one,
+    types are inferred from the data (an extra full scan)."""
     reader = spark.read.options(
         header=str(header).lower(),
         ignoreLeadingWhiteSpace="false",
         ignoreTrailingWhiteSpace="false",
         timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
-        enforceSchema="false",
         emptyValue=_EMPTY_MARK,
+        multiLine="true",
     )
-    df = reader.option("inferSchema", "true").csv(path) if schema is None else reader.schema(schema).csv(path)
+    df = reader.option("inferSchema", str(schema is None).lower()).csv(path)
+    if schema is not None and not header:
+        df = df.toDF(*schema.names)
     restored = df.select(
         *[
             F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
@@ -54,3 +60,26 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None,
         ]
     )
     return restored if schema is None else conform(restored, schema)
+
+
+def load_trip_csv(spark: SparkSession, path: str, timestamp_format: str = "MM/dd/yyyy hh:mm:ss a") -> DataFrame:
+    """Trips from a folder of CSV files with the portal's headings ("Trip Seconds").
+
+    Each file has a header and its own order of columns; values are bound by
+    heading, whatever its case and white space. Empty text is null. A first
+    pass collects the headers (a row per file), a second one reads the rows.
+    """
+    options = dict(header="false", multiLine="true", escape='"', ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false", emptyValue="")
+    raw = spark.read.options(**options).csv(path)
+    lines = raw.select(F.array(*raw.columns).alias("fields"), F.col("_metadata.file_path").alias("file"))
+    is_header = F.exists("fields", lambda field: F.lower(field).rlike(r"^\s*trip\s+id\s*$"))
+    names = F.transform("fields", lambda field: header_to_column(normalise_name(field)))
+    headers = saved(lines.where(is_header).select("file", names.alias("names")).distinct(), "csv-headers")
+    rows = lines.where(~F.coalesce(is_header, F.lit(False))).join(headers, "file")
+
+    def value(name: str, kind: T.DataType):
+        text = F.get("fields", (F.array_position("names", name) - 1).cast("int"))
+        text = F.when(text != "", text)
+        return (F.to_timestamp_ntz(text, F.lit(timestamp_format)) if isinstance(kind, T.TimestampNTZType) else text.cast(kind)).alias(name)
+
+    return rows.select(*(value(f.name, f.dataType) for f in TRIP_SCHEMA.fields))

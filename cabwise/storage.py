@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,3 +30,16 @@ def shared_folder(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, name: str) -> str:
     """A new, not yet existing path under the shared folder for one run's output."""
     return f"{shared_folder(spark)}/cabwise-{name}-{uuid.uuid4().hex[:12]}"
+
+
+def saved(table: DataFrame, name: str) -> DataFrame:
+    """The table written once to the shared folder and read back.
+
+    Later steps start from files that every executor can reach, also after an
+    executor is lost. The files' size is known when a join is planned, so a
+    small table is broadcast and a large one is not.
+    """
+    spark = table.sparkSession
+    path = fresh_folder(spark, name)
+    table.write.parquet(path)
+    return spark.read.schema(table.schema).parquet(path)

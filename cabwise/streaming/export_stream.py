@@ -4,14 +4,14 @@
 folder (one file per delivered export), classifies and parses them per
 micro-batch, and appends accepted rows to the trip table and rejects to the
 quarantine -- exactly once, because each batch owns its partition and replays
-overwrite it. Identical rows collapse across batches: a batch's rows are
+leave it as it is. Identical rows collapse across batches: a batch's rows are
 anti-joined (on a whole-row digest) with the rows of earlier batches.
 
 The downstream jobs read the trip table as a stream:
 
-* ``daily_pickups_stream`` -- an event-time aggregation with a 31-day watermark
-  that appends each (day, area) once the day can no longer change, and sends
-  rows starting more than 30 days before delivery to a side table.
+* ``daily_pickups_stream`` -- appends each (day, area) once deliveries have passed
+  the day by 30 days, so that it can no longer change, and sends rows starting
+  more than 30 days before delivery to a side table.
 * ``area_totals_stream`` -- running totals per area kept in the state store;
   each batch's changed areas are upserted into a small totals table.
 * ``first_trip_ids_stream`` -- per trip id, the first delivery (smallest file
@@ -99,51 +99,62 @@ def trip_stream(spark: SparkSession, trips_path: str) -> DataFrame:
 # --------------------------------------------------------------------------- daily pickups
 
 
-def daily_pickups_stream(trips: DataFrame, out_path: str, late_path: str, checkpoint: str, late_after_days: int = 30,
-                         clock: DataFrame | None = None, trigger=None) -> tuple[StreamingQuery, StreamingQuery]:
-    """Append finished (day, area) pickup counts; set late rows aside.
+def _late(late_after_days: int):
+    return ex.lag_days(F.col("start_ts"), F.col("delivery_date")) > late_after_days
 
-    ``clock`` is an optional stream of ``start_ts`` ticks (for instance an
-    end-of-feed marker) that advances event time without being counted.
-    Returns the counting query and the late-row query.
-    """
-    lag = ex.lag_days(F.col("start_ts"), F.col("delivery_date"))
-    rows = trips.select("start_ts", "pickup_community_area", "fare", "delivery_date", F.lit(False).alias("__tick"))
-    if clock is not None:
-        rows = rows.unionByName(
-            clock.select(
-                F.col("start_ts").cast("timestamp_ntz"),
-                F.lit(None).cast("int").alias("pickup_community_area"),
-                F.lit(None).cast("double").alias("fare"),
-                F.lit(None).cast("date").alias("delivery_date"),
-                F.lit(True).alias("__tick"),
+
+def _days_up_to(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("day", "pickup_community_area").agg(F.sum("trips").alias("trips"), F.sum("fare_sum").alias("fare_sum"))
+
+
+def _count_and_append(counts_path: str, out_path: str, late_after_days: int):
+    def run(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        counts = (
+            batch.where(~_late(late_after_days))
+            .groupBy(F.to_date("start_ts").alias("day"), F.col("pickup_community_area").cast("int"))
+            .agg(
+                F.count(F.lit(1)).alias("trips"),
+                F.coalesce(F.sum("fare"), F.lit(0.0)).alias("fare_sum"),
+                F.max("delivery_date").alias("delivered"),
             )
         )
-    # Event time is the start day (as an instant); the watermark trails the
-    # newest day by one more day than the lateness bound, so no on-time row of
-    # a newer delivery can fall behind it.
-    watermarked = rows.withColumn("__event", F.to_date("start_ts").cast("timestamp")).withWatermark(
-        "__event", f"{late_after_days + 1} days"
-    )
-    # Ticks and late rows are not filtered out before the aggregate: Catalyst
-    # would push such a filter below the watermark, hiding ticks from it. They
-    # are counted as zero instead, and empty groups are dropped afterwards.
-    counted = ~F.col("__tick") & (lag <= late_after_days)
-    counts = watermarked.groupBy("__event", "pickup_community_area").agg(
-        F.count(F.when(counted, F.lit(1))).alias("trips"),
-        F.coalesce(F.sum(F.when(counted, F.col("fare"))), F.lit(0.0)).alias("fare_sum"),
-    )
-    out = counts.where(F.col("trips") > 0).select(
-        F.to_date("__event").alias("day"), F.col("pickup_community_area").cast("int"), F.col("trips").cast("long"), "fare_sum"
-    )
-    w1 = out.writeStream.outputMode("append").format("parquet").option("path", out_path).option("checkpointLocation", f"{checkpoint}/counts")
-    late = trips.where(lag > late_after_days).select(
-        "file_name", "line_no", "trip_id", "start_ts", "delivery_date", lag.alias("lag_days")
+        st.write_batch(counts, counts_path, batch_id)
+        known = spark.read.parquet(counts_path).where(F.col("batch_id") <= batch_id)
+        before, now = known.agg(F.max(F.when(F.col("batch_id") < batch_id, F.col("delivered"))), F.max("delivered")).first()
+        if now is not None:
+            end = F.date_add("day", late_after_days)
+            closed = (end < F.lit(now)) & (F.lit(True) if before is None else end >= F.lit(before))
+            st.write_batch(_days_up_to(known.where(closed)), out_path, batch_id)
+
+    return run
+
+
+def daily_pickups_stream(trips: DataFrame, counts_path: str, out_path: str, late_path: str, checkpoint: str, late_after_days: int = 30,
+                         trigger=None) -> tuple[StreamingQuery, StreamingQuery]:
+    """Append finished (day, area) pickup counts to ``out_path``; set late rows aside.
+
+    Rows come in the order of delivery. A day is finished when deliveries have
+    passed it by ``late_after_days``, as later rows of that day are late; a
+    start date in the future closes nothing. ``counts_path`` keeps the counts
+    of each batch. Returns the counting query and the late-row query.
+    """
+    writer = trips.writeStream.foreachBatch(_count_and_append(counts_path, out_path, late_after_days)).option("checkpointLocation", f"{checkpoint}/counts")
+    late = trips.where(_late(late_after_days)).select(
+        "file_name", "line_no", "trip_id", "start_ts", "delivery_date", ex.lag_days(F.col("start_ts"), F.col("delivery_date")).alias("lag_days")
     )
-    w2 = late.writeStream.outputMode("append").format("parquet").option("path", late_path).option("checkpointLocation", f"{checkpoint}/late")
+    late_writer = late.writeStream.outputMode("append").format("parquet").option("path", late_path).option("checkpointLocation", f"{checkpoint}/late")
     if trigger:
-        w1, w2 = w1.trigger(**trigger), w2.trigger(**trigger)
-    return w1.start(), w2.start()
+        writer, late_writer = writer.trigger(**trigger), late_writer.trigger(**trigger)
+    return writer.start(), late_writer.start()
+
+
+def finish_daily_pickups(spark: SparkSession, counts_path: str, out_path: str, late_after_days: int = 30) -> None:
+    """Append the days that are still open when the feed has ended."""
+    known = spark.read.parquet(counts_path)
+    last, now = known.agg(F.max("batch_id"), F.max("delivered")).first()
+    if now is not None:
+        st.write_batch(_days_up_to(known.where(F.date_add("day", late_after_days) >= F.lit(now))), out_path, last + 1)
 
 
 # --------------------------------------------------------------------------- area totals

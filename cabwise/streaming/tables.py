@@ -1,8 +1,9 @@
 """Folder-backed tables written batch by batch, exactly once.
 
-Each micro-batch writes its rows into its own ``batch_id=<n>`` partition with
-dynamic partition overwrite, so a batch replayed after a restart replaces its
-own earlier attempt instead of adding to it. Upsert tables are read
+Each micro-batch writes its rows into its own ``batch_id=<n>`` partition, which
+appears as a whole when the write is committed. A batch replayed after a restart
+finds its partition and leaves it as it is: streams that have read its files
+don't meet the same rows again under new names. Upsert tables are read
 merge-on-read: the newest version of each key wins.
 """
 
@@ -19,7 +20,9 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch's rows as partition ``batch_id`` (replays overwrite it)."""
+    """Publish one micro-batch's rows as partition ``batch_id``, unless that has been done."""
+    if exists(df.sparkSession, f"{path}/batch_id={int(batch_id)}"):
+        return
     (
         df.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
         .write.mode("overwrite")
