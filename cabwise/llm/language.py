@@ -101,6 +101,8 @@ class LanguageFilter:
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
         """For every text, its language and that language's share (0 to 1) of the corrected hits."""
+        if not self.languages:
+            return [UNDETERMINED] * len(texts), np.zeros(len(texts))
         shares = []
         for _, part in text_chunks(texts):
             owner, grams = letter_grams(part)
@@ -126,7 +128,8 @@ def learn_languages(labelled: DataFrame, least_rate: float = 2e-6, least_share:
     `least_rate` of all n-grams, and whose rate is at least `least_share` of
     its highest rate in any language. Since rates sum to 1, no language can
     have more than 1 / `least_rate` n-grams, whatever the size of the corpus;
-    this bounds what is collected and broadcast. At most 64 languages.
+    this bounds what is collected and broadcast. At most 64 languages. Without
+    any, all texts are `und`.
     """
     counts = (
         labelled.where("lang is not null and text is not null")

@@ -89,7 +89,7 @@ class NeighbourVote:
 
 
 def learn_quality(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> NeighbourVote:
-    """Fit on at most `examples` of `labels` (doc_id, quality), drawn by a hash of the id."""
+    """Fit on at most `examples` of `labels` (doc_id, quality), drawn by a hash of the id. Without any, all texts score 0.5."""
     chosen = (
         labels.where("quality is not null and doc_id is not null")
         .select("doc_id", "quality")
@@ -99,7 +99,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES)
     )
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").toPandas().sort_values(["doc_id", "text"])
     if rows.empty:
-        raise ValueError("no labelled document to learn from")
+        return NeighbourVote(np.zeros((FEATURES, 1), np.float32), np.zeros((1, 1), np.float32), np.full(1, 0.5, np.float32))
     return NeighbourVote.fit(list(rows["text"]), rows["quality"].to_numpy())
 
 

@@ -181,7 +181,8 @@ def _word_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if len(counts) > 500_000:
                 yield held()
                 counts.clear()
-    yield held()
+    if counts:
+        yield held()
 
 
 def learn_lexicon(docs: DataFrame, tokenizer_path: str, text_column: str = "text", words: int = LEXICON_WORDS) -> bytes:

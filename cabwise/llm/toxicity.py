@@ -91,7 +91,10 @@ class OrdinalModel:
 
 
 def learn_toxicity(docs: DataFrame, grades: DataFrame, examples: int = EXAMPLES) -> OrdinalModel:
-    """Fit on at most `examples` rows of `grades` (doc_id, grade: 0 for clean, then upwards), drawn by a hash of the id."""
+    """Fit on at most `examples` rows of `grades` (doc_id, grade: 0 for clean, then upwards), drawn by a hash of the id.
+
+    Without any, all texts get grade 0.
+    """
     chosen = (
         grades.where("grade is not null and doc_id is not null")
         .distinct()
@@ -116,7 +119,7 @@ def learn_toxicity(docs: DataFrame, grades: DataFrame, examples: int = EXAMPLES)
         .sort_values(["doc_id", "grade"])
     )
     if rows.empty:
-        raise ValueError("no graded document to learn from")
+        return OrdinalModel(np.zeros(0, np.int64), np.zeros(0), np.full(1, np.inf))
     owner = np.repeat(np.arange(len(rows)), [len(f) // 4 for f in rows["features"]])
     return OrdinalModel.fit(owner, np.frombuffer(b"".join(rows["features"]), np.int32).astype(np.int64), rows["grade"].to_numpy())
 
