@@ -4,7 +4,7 @@ The frequent words of the corpus are encoded once and compiled into a minimal
 acyclic automaton: words share prefixes and suffixes, and each transition
 counts the words before it, so that walking a word gives its number and with
 it its ids. The automaton is one file that all workers of a machine map into
-memory. Words that it doesn't hold are merged by the tokenizer's own rules, so
+memory. Words that it doesn't hold are merged by the tokenizer's own ranks, so
 the ids are those of the tokenizer for every text.
 """
 
@@ -15,8 +15,11 @@ import mmap
 import os
 import re
 import tempfile
+from array import array
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from unicodedata import category
 
 import numpy as np
 import pandas as pd
@@ -24,7 +27,8 @@ import regex
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tiktoken import Encoding
+from tokenizers.pre_tokenizers import ByteLevel
 
 # Frequent words in the lexicon, and words that a worker remembers at a time.
 LEXICON_WORDS = 50_000
@@ -34,10 +38,18 @@ REMEMBERED = 500_000
 SPLIT = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
+_OWN_SPLIT = ByteLevel(add_prefix_space=False)
 # A blank before more white space or the end; elsewhere each blank starts a word.
 _LOOSE_BLANK = re.compile(r" (?:\s|$)")
 
 
+def split_words(text: str) -> list[str]:
+    """The words of a text. Characters newer than Python's Unicode tables are left to the tokenizers library to class."""
+    if text.isascii() or "Cn" not in map(category, set(text)):
+        return SPLIT.findall(text)
+    return [text[first:end] for _, (first, end) in _OWN_SPLIT.pre_tokenize_str(text)]
+
+
 def compile_lexicon(entries: dict[bytes, bytes]) -> bytes:
     """A minimal acyclic automaton of the keys, with their values, as one block of 32-bit numbers.
 
@@ -100,10 +112,9 @@ class Lexicon:
         first, ends, byte, target, before, starts, values = self.parts
         state, number = self.states - 1, 0
         for symbol in word:
-            for move in range(first[state], first[state + 1]):
-                if byte[move] == symbol:
-                    break
-            else:
+            end = first[state + 1]
+            move = bisect_left(byte, symbol, first[state], end)
+            if move == end or byte[move] != symbol:
                 return None
             number += before[move]
             state = target[move]
@@ -121,15 +132,17 @@ class Codec(dict):
     """Encodes and decodes texts as the tokenizer does. The dict holds the ids of the pieces met lately, as 32-bit numbers."""
 
     def __init__(self, definition: str, lexicon: Lexicon | None = None) -> None:
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
         self.lexicon = lexicon
         model = json.loads(definition)
         self.special = {token["content"]: token["id"] for token in model["added_tokens"]}
         self.special_pattern = re.compile(f"({'|'.join(map(re.escape, sorted(self.special, key=len, reverse=True)))})") if self.special else None
         letters = byte_letters()
         vocabulary = {k: bytes(letters[c] for c in token) for token, k in model["model"]["vocab"].items() if token not in self.special}
+        merged = [model["model"]["vocab"]["".join(pair.split(" ") if isinstance(pair, str) else pair)] for pair in model["model"]["merges"]]
+        if merged != sorted(merged):
+            raise ValueError("the vocabulary's ids must be in the order of its merges")
+        # Takes one word at a time, whole.
+        self.merger = Encoding("words", pat_str=r"(?s).+", mergeable_ranks={token: k for k, token in vocabulary.items()}, special_tokens={})
         vocabulary |= {k: content.encode() for content, k in self.special.items()}
         self.bytes_of = [vocabulary.get(k, b"") for k in range(max(vocabulary) + 1)]
 
@@ -137,13 +150,14 @@ class Codec(dict):
         """The ids of one or more whole words."""
         if len(self) >= REMEMBERED:
             self.clear()
-        words = SPLIT.findall(piece)
-        if len(words) > 1:
+        # Most pieces are a blank and letters, thus one word.
+        plain = piece.isascii() and piece[1:].isalpha() and (piece[0] == " " or piece[0].isalpha())
+        if not plain and len(words := split_words(piece)) > 1:
             ids = b"".join([self[word] for word in words])
         else:
             ids = self.lexicon.get(piece.encode("utf-8")) if self.lexicon else None
             if ids is None:
-                ids = np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
+                ids = array("I", self.merger.encode_ordinary(piece)).tobytes()
         if len(piece) < 64:
             self[piece] = ids
         return ids
@@ -152,7 +166,7 @@ class Codec(dict):
         if not text:
             return b""
         if _LOOSE_BLANK.search(text):
-            return b"".join([self[word] for word in SPLIT.findall(text)])
+            return b"".join([self[word] for word in split_words(text)])
         first, *others = text.split(" ")
         return (self[first] if first else b"") + b"".join([self[" " + piece] for piece in others])
 
@@ -194,7 +208,7 @@ def learn_lexicon(docs: DataFrame, tokenizer_path: str, text_column: str = "text
         .groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(words)
     )
     codec = Codec(_definition(tokenizer_path))
-    chosen = {word for (found,) in frequent.select("word").collect() for form in (found, f" {found}") for word in SPLIT.findall(form)}
+    chosen = {word for (found,) in frequent.select("word").collect() for form in (found, f" {found}") for word in split_words(form)}
     return compile_lexicon({word.encode(): codec[word] for word in chosen})
 
 
