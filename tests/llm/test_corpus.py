@@ -177,7 +177,7 @@ def test_quality_of_held_out_documents(spark, data_dir):
 def test_tokens_equal_the_tokenizer(spark):
     path = tokens.default_tokenizer()
     reference = Tokenizer.from_file(path)
-    texts = [None, "", "  two  blanks ", "it's <|endoftext|> 12,5\n\n\t x", "naïve 😀 日本語　  ok\r\n", " ".join(WORDS) * 20, "a" * 3000]
+    texts = [None, "", "  two  blanks ", "it's <|endoftext|> 12,5\n\n\t x", "naïve 😀 日本語　  ok\r\n", " ".join(WORDS) * 20, "a" * 3000, "\u0558a \U00010940's  \ua7ce\u0378 1"]
     rows = clashing(spark, list(enumerate(texts)))
     for r in tokens.encode_documents(rows, path).collect():
         want = reference.encode(texts[r["doc_id"]] or "", add_special_tokens=False).ids
