@@ -31,9 +31,8 @@ _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})"
 NEAR = 100
 # How much of an entity a term may disclose.
 MOST_DISCLOSED = 0.9
-# A term must stand near an entity in so many different contexts, and in at
-# least this share of its places there; copies of one text are one context.
-LEAST_CONTEXTS, LEAST_FRESH = 5, 0.5
+# A term must stand near an entity in so many different texts; copies of one text count once.
+LEAST_TEXTS = 5
 # Terms that are broadcast at most; more are joined by shuffling.
 MOST_BROADCAST = 500_000
 
@@ -99,22 +98,24 @@ def _words(text: Column) -> Column:
 
 
 def disclosing_terms(found: DataFrame, most_disclosed: float = MOST_DISCLOSED) -> DataFrame:
-    """(term) for every word that discloses more than `most_disclosed` of some entity. `found` has text and base."""
-    entities = found.where(F.size("base") > 0).select("text", F.explode("base").alias("e"))
+    """(term) for every word that discloses more than `most_disclosed` of some entity. `found` has text and base.
+
+    Everything is counted over the distinct texts, so that copies neither add to a term nor take from it.
+    """
+    entities = found.where(F.size("base") > 0).select("text", F.xxhash64("text").alias("key"), F.explode("base").alias("e"))
     # Whole words within reach on either side; the word cut off at the far end is left out.
     start, end = F.col("e.start"), F.col("e.end")
     before = F.regexp_replace(F.substring(F.col("text"), F.greatest(start - NEAR, F.lit(0)) + 1, F.least(start, F.lit(NEAR))), r"^[\p{L}\p{N}]++", "")
     after = F.regexp_replace(F.substring(F.col("text"), end + 1, F.lit(NEAR)), r"[\p{L}\p{N}]++$", "")
-    near = entities.select(
-        F.lower(F.col("e.value")).alias("entity"), F.explode(F.array(_words(before), _words(after))).alias("words")
-    ).select("entity", "words", F.posexplode("words").alias("at", "term"))
-    context = F.xxhash64(F.get("words", F.col("at") - 1), F.get("words", F.col("at") + 1))
+    places = entities.select("key", start.alias("start"), F.lower(F.col("e.value")).alias("entity"), before.alias("before"), after.alias("after"))
+    places = saved(places.distinct(), "entities")
+    near = places.select("key", "entity", F.explode(F.concat(_words(F.col("before")), _words(F.col("after")))).alias("term"))
     together = (
-        near.groupBy("entity", "term", context.alias("context"))
+        near.groupBy("entity", "term", "key")
         .agg(F.count("*").alias("n"))
         .groupBy("entity", "term")
-        .agg(F.sum("n").alias("together"), F.count("*").alias("contexts"))
-        .where((F.col("contexts") >= LEAST_CONTEXTS) & (F.col("contexts") >= LEAST_FRESH * F.col("together")))
+        .agg(F.sum("n").alias("together"), F.count("*").alias("texts"))
+        .where(F.col("texts") >= LEAST_TEXTS)
     )
     together = saved(together, "together")
     terms = together.select("term").distinct()
@@ -123,14 +124,14 @@ def disclosing_terms(found: DataFrame, most_disclosed: float = MOST_DISCLOSED) -
         return terms
     terms = terms.withColumn("candidate", F.col("term"))
     counts = saved(
-        found.select(F.explode(_words(F.col("text"))).alias("term"))
+        found.select("text").distinct().select(F.explode(_words(F.col("text"))).alias("term"))
         .join(F.broadcast(terms) if candidates <= MOST_BROADCAST else terms, "term", "left")
         .groupBy("candidate")
         .agg(F.count("*").alias("n_term")),
         "term-counts",
     )
     total = counts.select(F.sum("n_term")).first()[0]
-    seen = entities.groupBy(F.lower(F.col("e.value")).alias("entity")).agg(F.count("*").alias("n_entity"))
+    seen = places.groupBy("entity").agg(F.count("*").alias("n_entity"))
     disclosed = 1 - F.log(F.least(F.lit(1.0), F.col("together") / F.col("n_term"))) / F.log(F.col("n_entity") / F.lit(total))
     return (
         together.join(counts.withColumnRenamed("candidate", "term"), "term")

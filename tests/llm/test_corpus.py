@@ -126,6 +126,14 @@ def test_terms_that_disclose_an_entity_are_found(spark):
     assert terms == {("email", "q@mail.example"), ("term", "quillfeather")}
 
 
+def test_terms_are_found_in_one_template_and_despite_copies(spark):
+    rows = [(i, f"{prose(i, 30)} ask Quillfeather at q@mail.example {prose(i + 500, 30)}") for i in range(40)]
+    rows += [(40 + i, f"{prose(7, 30)} Onceonly ask Quillfeather at q@mail.example {prose(8, 30)}") for i in range(200)]
+    rows += [(1000 + i, f"{prose(1000 + i, 200)} ask at {prose(2000 + i, 200)} at ask") for i in range(200)]
+    found = private_data.find_private_data(table(spark, rows)).where("doc_id < 240").collect()
+    assert {tuple(sorted((s["kind"], s["value"].lower()) for s in r["spans"])) for r in found} == {(("email", "q@mail.example"), ("term", "quillfeather"))}
+
+
 def test_languages_are_told_apart(spark):
     alphabets = {"aa": "abcdefgh", "bb": "ghijklmn", "cc": "éèàôûüst"}
     def text(lang, seed):
