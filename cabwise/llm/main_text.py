@@ -3,8 +3,8 @@
 Each paragraph gives points for its length and its commas to its parent and,
 halved, to its grandparent. A container's points are then discounted by its
 link density, the share of its text that stands in links. The container with
-the most points is kept, together with those of its siblings that score well
-or read like text.
+the most points shows where the article is. All of the article element around
+it is kept; on a page without one, all text but lists of links.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ import html
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import groupby
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -121,23 +122,37 @@ def best_container(nodes: list[Node]) -> Node:
     return max(nodes, key=lambda node: (not node.skipped) * node.points * (1 - node.density()))
 
 
-def _kept_siblings(best: Node) -> list[Node]:
-    if not best.parent:
-        return [best]
-    least = 0.2 * best.points * (1 - best.density())
-    kept = []
-    for node in best.parent.parts:
-        if isinstance(node, Node) and not node.skipped:
-            reads_like_text = node.name in ("p", "h1", "h2", "h3", "pre", "blockquote") and node.density() < 0.25
-            if node is best or node.points * (1 - node.density()) >= max(least, 1) or reads_like_text:
-                kept.append(node)
-    return kept
+def _is_link_list(run: list[str | Node]) -> bool:
+    """Whether more than half of the text stands in links. A linked main heading is still a heading."""
+    elements = [part for part in run if isinstance(part, Node) and not part.skipped]
+    length = sum(e.length for e in elements) + sum(len(part.strip()) for part in run if isinstance(part, str))
+    return 2 * sum(e.linked for e in elements if e.name != "h1") > length
 
 
-def _blocks(top: list[Node]) -> Iterator[str]:
+def whole_article(best: Node) -> Node:
+    """The element that holds all of the article around its best container.
+
+    That is the outermost article element around it, or else the main element.
+    Without either it is the page, from which the lists of links beside the
+    container and beside its ancestors are taken out.
+    """
+    line = [best]
+    while line[-1].parent:
+        line.append(line[-1].parent)
+    for name in ("article", "main"):
+        if around := [node for node in line if node.name == name]:
+            return around[-1]
+    for node, parent in zip(line, line[1:], strict=False):
+        # Texts and inline elements in a row are judged as one.
+        runs = [list(run) for _, run in groupby(parent.parts, lambda part: part if isinstance(part, Node) and part.name in BLOCKS else None)]
+        parent.parts = [part for run in runs if node in run or not _is_link_list(run) for part in run]
+    return line[-1]
+
+
+def _blocks(top: Node) -> Iterator[str]:
     """The texts of the blocks in page order, white space reduced to single spaces."""
     held: list[str] = []
-    stack: list[str | Node | None] = list(reversed(top))
+    stack: list[str | Node | None] = [top]
     while stack:
         part = stack.pop()
         if isinstance(part, str):
@@ -159,7 +174,7 @@ def extract_main_text(page: str | None) -> str:
         return ""
     nodes = parse(page)
     best = best_container(nodes)
-    top = _kept_siblings(best) if best.points > 0 else nodes[:1]
+    top = whole_article(best) if best.points > 0 else nodes[0]
     return " ".join(filter(None, _blocks(top)))
 
 

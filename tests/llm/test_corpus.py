@@ -174,6 +174,16 @@ def test_article_is_kept_without_its_surroundings():
     assert main_text.extract_main_text(page) == "Title " + " ".join(f"Paragraph {k}, with some text, and & more of it to read, in full." for k in range(4))
 
 
+@pytest.mark.parametrize("around", ["article", "main", "div"])
+def test_all_parts_of_an_article_are_kept(around):
+    long = "".join(f"<p>Paragraph {k}, with some text, and more of it.</p>" for k in range(10))
+    page = f"""<body><div><a href=/>Home</a> | <a href=/a>About</a></div><ul><li><a href=/b>News</a></li></ul>
+    <{around}>Opening <a href=/x>words</a> first.<div>Introduction.</div><div><section>{long}</section><h4>Table</h4><table><tr><td>1</td></tr></table>
+    <ul><li>Item</li></ul><section><p>Closing.</p></section></div></{around}></body>"""
+    want = " ".join(f"Paragraph {k}, with some text, and more of it." for k in range(10))
+    assert main_text.extract_main_text(page) == f"Opening words first. Introduction. {want} Table 1 Item Closing."
+
+
 def test_quality_of_held_out_documents(spark, data_dir):
     docs, labels = (spark.read.parquet(f"{data_dir}/sf0.01/{name}.parquet") for name in ("documents", "labels"))
     scored = quality.document_quality(spark, f"{data_dir}/sf0.01").where("held_out").join(labels, "doc_id").where("quality is not null").collect()
