@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 # Elements whose content is never text of the article.
 SKIPPED = frozenset(
-    "script style noscript template svg iframe object canvas audio video nav header footer aside form button select textarea menu dialog head".split()
+    "script style noscript template svg iframe object canvas audio video nav header footer aside button select textarea menu dialog head".split()
 )
 # Elements whose content is raw: markup inside it doesn't count.
 RAW = frozenset("script style textarea title noscript iframe".split())
@@ -30,12 +30,14 @@ BLOCKS = frozenset(
     "address article blockquote body br center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr html li main ol p pre section table tbody td tfoot th thead tr ul".split()
 )
 PARAGRAPHS = frozenset("p pre td blockquote li dd".split())
-# Words in class, id or role that mark what surrounds an article.
+# Words in class, id or role that mark what surrounds an article, unless the article is inside.
 AROUND = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|header|masthead|menu|nav|navbar|navigation"
     r"|newsletter|notice|pager|pagination|popup|promo|promotion|related|replies|respond|share|sharing|sidebar|social|sponsor|sponsored|subscribe|widget|complementary|contentinfo)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+# Names of elements that hold other people's or other pages' texts, however long these are.
+OTHERS = re.compile(r"(?:^|\s)(?:comments?|disqus|replies|respond|related)(?:[_-](?:area|articles|body|content|list|posts|section|thread))?(?:$|\s)", re.IGNORECASE)
 _TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.DOTALL)
 _ATTRIBUTE = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.IGNORECASE)
@@ -48,11 +50,14 @@ class Node:
     name: str
     parent: Node | None = None
     skipped: bool = False
+    around: bool = False
+    others: bool = False
     parts: list[str | Node] = field(default_factory=list)
     points: float = 0.0
     length: int = 0
     linked: int = 0
     commas: int = 0
+    unlinked: int = 0
 
     def density(self) -> float:
         return self.linked / self.length if self.length else 0.0
@@ -87,8 +92,9 @@ def parse(page: str) -> list[Node]:
             if node.name == "p" or name == node.name and name in ("li", "td", "th", "tr", "dd", "dt"):
                 here = node.parent
         marked = " ".join(a or b or c for a, b, c in _ATTRIBUTE.findall(token[3])) if token[3] else ""
-        around = bool(marked and AROUND.search(marked)) and name not in ("html", "body", "article", "main")
-        node = Node(name, here, here.skipped or name in SKIPPED or around or bool(token[3] and _HIDDEN.search(token[3])))
+        node = Node(name, here, here.skipped or name in SKIPPED or bool(token[3] and _HIDDEN.search(token[3])))
+        node.around = name == "form" or bool(marked and AROUND.search(marked)) and name not in ("html", "body", "article", "main")
+        node.others = here.others or bool(marked and OTHERS.search(marked)) and name not in ("html", "body")
         here.parts.append(node)
         nodes.append(node)
         if name in RAW:
@@ -98,6 +104,36 @@ def parse(page: str) -> list[Node]:
             here = node
 
 
+def skip_surroundings(nodes: list[Node]) -> None:
+    """Skip forms and elements marked as surroundings, but not those around the article.
+
+    These are the ones around the longest article or main element, and inside
+    it, or on a page without one, those with more than half of the text.
+    """
+    if not any(node.around for node in nodes):
+        return
+    for node in reversed(nodes):
+        if node.skipped or node.name == "a":
+            node.unlinked = 0
+            continue
+        node.unlinked += sum(len(part.strip()) for part in node.parts if isinstance(part, str))
+        if node.parent and node.others == node.parent.others:
+            node.parent.unlinked += node.unlinked
+    # Comments may be article elements too.
+    articles = [n for n in nodes if n.unlinked and (n.name == "main" or n.name == "article" and not (n.others and nodes[0].unlinked))]
+    article = max(articles, key=lambda node: (not node.others, node.unlinked), default=nodes[0])
+    node = article
+    while node := node.parent:
+        node.around = False
+    inside = {article}
+    for node in nodes[1:]:
+        if node.parent in inside:
+            inside.add(node)
+            if node.others == article.others and 2 * node.unlinked > article.unlinked:
+                node.around = False
+        node.skipped = node.skipped or node.around or node.parent.skipped
+
+
 def best_container(nodes: list[Node]) -> Node:
     """Measure and score all elements; the one with the most points."""
     for node in reversed(nodes):
@@ -173,6 +209,7 @@ def extract_main_text(page: str | None) -> str:
     if not page:
         return ""
     nodes = parse(page)
+    skip_surroundings(nodes)
     best = best_container(nodes)
     top = whole_article(best) if best.points > 0 else nodes[0]
     return " ".join(filter(None, _blocks(top)))

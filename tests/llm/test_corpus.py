@@ -184,6 +184,15 @@ def test_all_parts_of_an_article_are_kept(around):
     assert main_text.extract_main_text(page) == f"Opening words first. Introduction. {want} Table 1 Item Closing."
 
 
+@pytest.mark.parametrize("article", ["article", "main", "div"])
+@pytest.mark.parametrize("wrapper", ["div class='layout has-sidebar'", "form id=page", "div class=header"])
+def test_marked_elements_around_an_article_are_kept(wrapper, article):
+    comments = "".join(f"<article><p>Comment {k}, longer than the article, and of no use.</p></article>" for k in range(20))
+    page = f"""<body><{wrapper}><{article}><p>The text, in full.</p><p>Its end, after all.</p><form><p>Sign up</p></form></{article}>
+    <div class=sidebar><p>Side</p></div><div class="comments-area">{comments}</div></{wrapper.split()[0]}><div class=promo><p>Stray</p></div></body>"""
+    assert main_text.extract_main_text(page) == "The text, in full. Its end, after all."
+
+
 def test_quality_of_held_out_documents(spark, data_dir):
     docs, labels = (spark.read.parquet(f"{data_dir}/sf0.01/{name}.parquet") for name in ("documents", "labels"))
     scored = quality.document_quality(spark, f"{data_dir}/sf0.01").where("held_out").join(labels, "doc_id").where("quality is not null").collect()
