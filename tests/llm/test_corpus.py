@@ -163,6 +163,18 @@ def test_vector_links_equal_brute_force(spark):
     assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in got} == want
 
 
+def test_isolated_pairs_are_met_in_a_crowd(spark):
+    rng = np.random.default_rng(5)
+    crowd = rng.normal(size=(4000, 32)) + 1.5
+    crowd /= np.linalg.norm(crowd, axis=1, keepdims=True)
+    aside = rng.normal(size=(300, 32))
+    aside -= (aside * crowd[:300]).sum(axis=1, keepdims=True) * crowd[:300]
+    partners = 0.955 * crowd[:300] + np.sqrt(1 - 0.955**2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    rows = [(i, v.tolist()) for i, v in enumerate(np.concatenate([crowd, partners]))]
+    got = vector_dedup.near_duplicate_vectors(table(spark, rows, "vec_id long, embedding array<double>"), window=2)
+    assert got.where("vec_id >= 4000 and n_links > 0").count() >= 294
+
+
 @pytest.mark.parametrize("page", [None, "", "<", "<p", "<script>x</script>", "<nav><p>menu</p></nav>"])
 def test_pages_without_text(page):
     assert main_text.extract_main_text(page) in ("", "<", "<p")
