@@ -30,6 +30,8 @@ from pyspark.sql import functions as F
 from tiktoken import Encoding
 from tokenizers.pre_tokenizers import ByteLevel
 
+from cabwise.storage import saved
+
 # Frequent words in the lexicon, and words that a worker remembers at a time.
 LEXICON_WORDS = 50_000
 REMEMBERED = 500_000
@@ -208,7 +210,8 @@ def learn_lexicon(docs: DataFrame, tokenizer_path: str, text_column: str = "text
         .groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(words)
     )
     codec = Codec(_definition(tokenizer_path))
-    chosen = {word for (found,) in frequent.select("word").collect() for form in (found, f" {found}") for word in split_words(form)}
+    # Written first: a task merges the partitions' most frequent words, and only the final ones are collected.
+    chosen = {word for (found,) in saved(frequent.select("word"), "frequent-words").collect() for form in (found, f" {found}") for word in split_words(form)}
     return compile_lexicon({word.encode(): codec[word] for word in chosen})
 
 

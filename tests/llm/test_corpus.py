@@ -224,6 +224,15 @@ def test_tokens_equal_the_tokenizer(spark):
         assert r["decoded"] == reference.decode(want, skip_special_tokens=False)
 
 
+def test_only_the_final_frequent_words_are_collected(spark, monkeypatch):
+    written, save = [], tokens.saved
+    monkeypatch.setattr(tokens, "saved", lambda words, name: written.append(save(words, name)) or written[-1])
+    docs = table(spark, [(i, " ".join(WORDS[: i + 1])) for i in range(30)]).repartition(8)
+    lexicon = tokens.Lexicon(tokens.learn_lexicon(docs, tokens.default_tokenizer(), words=10))
+    assert [{r["word"] for r in words.collect()} for words in written] == [set(WORDS[:10])]
+    assert lexicon.get(WORDS[9].encode()) and lexicon.get(WORDS[10].encode()) is None
+
+
 def test_lexicon_finds_its_words_only():
     words = {w.encode(): np.array([k, k + 1], "<u4").tobytes() for k, w in enumerate(WORDS)}
     lexicon = tokens.Lexicon(tokens.compile_lexicon(words))
