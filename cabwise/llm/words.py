@@ -86,3 +86,11 @@ def hashed_shingles(texts: list[bytes], width: int) -> tuple[np.ndarray, np.ndar
         whole &= same
     kept = whole | (first_of_text & ~whole)
     return owner[kept], mix(shingles[kept])
+
+
+_PLAIN = bytes(byte if _WORD_BYTE[byte] else 32 for byte in range(256)).lower()
+
+
+def plain_words(text: bytes | None) -> list[bytes]:
+    """The words of one text in lower case, encoded; null has none."""
+    return (text or b"").translate(_PLAIN).split()
