@@ -337,12 +337,20 @@ def tip_fit(trips: DataFrame) -> DataFrame:
     return regression.fit_two_feature_ols(rows, "trip_miles", "trip_seconds", "tips")
 
 
-def tip_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    fit = tip_fit(tables.trips(spark, tables_dir))
+def fit_tip_model(trips: DataFrame, model_path: str | None = None) -> DataFrame:
+    """The fitted tip model (see ``tip_fit``), also written to ``model_path``."""
+    spark = trips.sparkSession
+    fit = tip_fit(trips)
     first = fit.first()
     if first is None or first["n"] == 0:
         raise ValueError("tip model: no rows to fit")
     fitted = spark.createDataFrame([first], fit.schema)
+    fitted.write.parquet(model_path or fresh_folder(spark, "tip-model"))
+    return fitted
+
+
+def tip_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    fitted = fit_tip_model(tables.trips(spark, tables_dir))
     return round_doubles(regression.coefficient_table(fitted, "trip_miles", "trip_seconds"), 9)
 
 
