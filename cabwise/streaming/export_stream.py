@@ -2,10 +2,13 @@
 
 ``ingest_export_stream`` reads export lines as files arrive in a landing
 folder (one file per delivered export), classifies and parses them per
-micro-batch, and appends accepted rows to the trip table and rejects to the
-quarantine -- exactly once, because each batch owns its partition and replays
-leave it as it is. Identical rows collapse across batches: a batch's rows are
-anti-joined (on a whole-row digest) with the rows of earlier batches.
+micro-batch, and appends accepted rows to the table of delivered rows and
+rejects to the quarantine -- exactly once, because each batch owns its
+partition and replays leave it as it is. ``first_rows_stream`` reads the
+delivered rows and appends those not met before to the trip table. What has
+been met is kept by row digest in the state store, so that a batch costs the
+same however long the feed has run; for a long feed, have the session use the
+RocksDB state store, which keeps the digests on disk.
 
 The downstream jobs read the trip table as a stream:
 
@@ -61,16 +64,12 @@ def export_line_stream(spark: SparkSession, landing_dir: str, files_per_batch: i
     )
 
 
-def _ingest_batch(trips_path: str, quarantine_path: str):
+def _ingest_batch(delivered_path: str, quarantine_path: str):
     def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         classified = ex.classify_lines(batch).persist()
         try:
             rows = ex.accepted_rows(classified).withColumn("row_key", st.row_key(TRIP_COLUMNS))
-            earlier = st.read_batches(spark, trips_path, before=batch_id)
-            if earlier is not None:
-                rows = rows.join(earlier.select("row_key"), "row_key", "left_anti")
-            st.write_batch(rows.select(*[f.name for f in PARSED_SCHEMA.fields if f.name != "batch_id"]), trips_path, batch_id)
+            st.write_batch(rows, delivered_path, batch_id)
             st.write_batch(ex.rejected_lines(classified), quarantine_path, batch_id)
         finally:
             classified.unpersist()
@@ -78,9 +77,44 @@ def _ingest_batch(trips_path: str, quarantine_path: str):
     return run
 
 
-def ingest_export_stream(lines: DataFrame, trips_path: str, quarantine_path: str, checkpoint: str, trigger=None) -> StreamingQuery:
+def ingest_export_stream(lines: DataFrame, delivered_path: str, quarantine_path: str, checkpoint: str, trigger=None) -> StreamingQuery:
     """Start the ingestion query; progress lives in ``checkpoint``."""
-    writer = lines.writeStream.foreachBatch(_ingest_batch(trips_path, quarantine_path)).option("checkpointLocation", checkpoint)
+    writer = lines.writeStream.foreachBatch(_ingest_batch(delivered_path, quarantine_path)).option("checkpointLocation", checkpoint)
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.start()
+
+
+def _append_first_rows(delivered_path: str, trips_path: str, progress_path: str):
+    def run(met: DataFrame, batch_id: int) -> None:
+        spark = met.sparkSession
+        met = met.select("row_key", "first.*", "latest").persist()
+        try:
+            progress = st.read_batches(spark, progress_path, "latest long, batch_id long", before=batch_id)
+            done = progress.agg(F.max("latest")).first()[0] if progress is not None else None
+            done = -1 if done is None else done
+            # A key whose first row was delivered earlier has been written then.
+            new = met.where(F.col("delivered") > done)
+            rows = trip_table(spark, delivered_path).where(F.col("batch_id") > done).drop("batch_id")
+            st.write_batch(rows.join(new, ["row_key", "file_name", "line_no"], "left_semi"), trips_path, batch_id)
+            st.write_batch(met.agg(F.max("latest").alias("latest")), progress_path, batch_id)
+        finally:
+            met.unpersist()
+
+    return run
+
+
+def first_rows_stream(spark: SparkSession, delivered_path: str, trips_path: str, checkpoint: str, trigger=None) -> StreamingQuery:
+    """Append each distinct delivered row to ``trips_path`` once, as first delivered.
+
+    Files must be delivered in the order of their names. ``checkpoint`` also
+    holds a row per batch with the last delivery it has seen.
+    """
+    met = trip_stream(spark, delivered_path).groupBy("row_key").agg(
+        F.min(F.struct("file_name", "line_no", F.col("batch_id").alias("delivered"))).alias("first"), F.max("batch_id").alias("latest")
+    )
+    writer = met.writeStream.outputMode("update").foreachBatch(_append_first_rows(delivered_path, trips_path, f"{checkpoint}/progress"))
+    writer = writer.option("checkpointLocation", f"{checkpoint}/query")
     if trigger:
         writer = writer.trigger(**trigger)
     return writer.start()
@@ -99,6 +133,9 @@ def trip_stream(spark: SparkSession, trips_path: str) -> DataFrame:
 # --------------------------------------------------------------------------- daily pickups
 
 
+_COUNTS = "day date, pickup_community_area int, trips long, fare_sum double, delivered date, batch_id long"
+
+
 def _late(late_after_days: int):
     return ex.lag_days(F.col("start_ts"), F.col("delivery_date")) > late_after_days
 
@@ -120,7 +157,7 @@ def _count_and_append(counts_path: str, out_path: str, late_after_days: int):
             )
         )
         st.write_batch(counts, counts_path, batch_id)
-        known = spark.read.parquet(counts_path).where(F.col("batch_id") <= batch_id)
+        known = spark.read.schema(_COUNTS).parquet(counts_path).where(F.col("batch_id") <= batch_id)
         before, now = known.agg(F.max(F.when(F.col("batch_id") < batch_id, F.col("delivered"))), F.max("delivered")).first()
         if now is not None:
             end = F.date_add("day", late_after_days)
@@ -151,7 +188,7 @@ def daily_pickups_stream(trips: DataFrame, counts_path: str, out_path: str, late
 
 def finish_daily_pickups(spark: SparkSession, counts_path: str, out_path: str, late_after_days: int = 30) -> None:
     """Append the days that are still open when the feed has ended."""
-    known = spark.read.parquet(counts_path)
+    known = spark.read.schema(_COUNTS).parquet(counts_path)
     last, now = known.agg(F.max("batch_id"), F.max("delivered")).first()
     if now is not None:
         st.write_batch(_days_up_to(known.where(F.date_add("day", late_after_days) >= F.lit(now))), out_path, last + 1)

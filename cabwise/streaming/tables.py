@@ -36,7 +36,7 @@ def read_batches(spark: SparkSession, path: str, schema=None, before: int | None
     """All written batches (optionally only those before ``before``); None if none yet."""
     if not exists(spark, path):
         return None
-    df = spark.read.parquet(path)
+    df = (spark.read.schema(schema) if schema else spark.read).parquet(path)
     if before is not None:
         df = df.where(F.col("batch_id") < F.lit(int(before)))
     return df

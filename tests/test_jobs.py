@@ -9,8 +9,9 @@ from cabwise.plans import reference_analyses as ra
 from cabwise.plans import run_report
 from cabwise.sources.csv_io import csv_scan, csv_sink, load_trip_csv
 from cabwise.sources.export_lines import split_fields
-from cabwise.sources.tables import TRIP_COLUMNS, TRIP_SCHEMA, trips
+from cabwise.sources.tables import REVISION_SCHEMA, TRIP_COLUMNS, TRIP_SCHEMA, trips
 from cabwise.streaming import export_stream as es
+from cabwise.streaming import revision_stream as rs
 from cabwise.streaming import tables as st
 
 
@@ -79,6 +80,47 @@ def test_daily_pickups_survive_a_start_date_in_the_future(spark, tmp_path):
     assert [r["trip_id"] for r in spark.read.parquet(f"{work}/late").collect()] == ["t3"]
 
 
+def test_daily_pickups_start_with_late_rows_only(spark, tmp_path):
+    source, work = str(tmp_path / "trips"), str(tmp_path)
+    rows = [_delivered(datetime(2020, 1, 1), date(2020, 5, 1), 0), _delivered(datetime(2020, 5, 1), date(2020, 5, 2), 1)]
+    for row in rows:
+        spark.createDataFrame([row], es.PARSED_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        stream = spark.readStream.schema(es.PARSED_SCHEMA).parquet(source)
+        for query in es.daily_pickups_stream(stream, f"{work}/counts", f"{work}/days", f"{work}/late", f"{work}/check", trigger={"availableNow": True}):
+            query.awaitTermination()
+    es.finish_daily_pickups(spark, f"{work}/counts", f"{work}/days")
+    assert [(r["day"], r["trips"]) for r in spark.read.parquet(f"{work}/days").collect()] == [(date(2020, 5, 1), 1)]
+
+
+def test_repeated_deliveries_are_taken_once(spark, tmp_path):
+    delivered, work = str(tmp_path / "delivered"), str(tmp_path)
+    batches = [[("a", "f1", 2), ("b", "f1", 3)], [("b", "f2", 2), ("c", "f2", 3)], [], [("a", "f4", 2), ("c", "f4", 3)], [("d", "f5", 2), ("d", "f6", 2)]]
+    for n, batch in enumerate(batches):
+        blank = {f.name: None for f in es.PARSED_SCHEMA.fields if f.name != "batch_id"}
+        rows = [tuple((blank | {"trip_id": key, "row_key": key, "file_name": file, "line_no": line}).values()) for key, file, line in batch]
+        st.write_batch(spark.createDataFrame(rows, es.PARSED_SCHEMA[:-1]), delivered, n)
+        if n != 1:
+            es.first_rows_stream(spark, delivered, f"{work}/trips", f"{work}/check", trigger={"availableNow": True}).awaitTermination()
+    got = sorted((r["trip_id"], r["file_name"], r["line_no"]) for r in es.trip_table(spark, f"{work}/trips").collect())
+    assert got == [("a", "f1", 2), ("b", "f1", 3), ("c", "f2", 3), ("d", "f5", 2)]
+
+
+def test_revisions_read_only_the_buckets_they_touch(spark, data_dir, tmp_path):
+    table = trips(spark, f"{data_dir}/sf0.001")
+    base, changes = str(tmp_path / "base"), str(tmp_path / "changes")
+    rs.write_base_table(table, base, buckets=8)
+    one = table.select("trip_id").first()[0]
+    bucket = spark.read.parquet(base).where(F.col("trip_id") == one).first()["bucket"]
+    for other in (p for p in (tmp_path / "base").glob("bucket=*") if p.name != f"bucket={bucket}"):
+        # Files of other buckets can't be read any more.
+        for file in other.glob("*.parquet"):
+            file.write_bytes(b"damaged for the test")
+    revision = {f.name: None for f in REVISION_SCHEMA.fields} | {"revision_id": 1, "trip_id": one, "revised_at": datetime(2024, 1, 1), "fare": 1.5, "is_void": False}
+    spark.createDataFrame([tuple(revision.values())], REVISION_SCHEMA).write.parquet(str(tmp_path / "landing"))
+    rs.revisions_merge_stream(rs.revision_stream(spark, str(tmp_path / "landing")), base, changes, str(tmp_path / "check"), {"availableNow": True}, buckets=8).awaitTermination()
+    assert [(r["trip_id"], r["fare"]) for r in spark.read.parquet(changes).collect()] == [(one, 1.5)]
+
+
 def test_run_report_resumes_after_a_stop(spark, data_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(run_report, "ANALYSES", ["export_sample", "activity_map"])
     table, out = f"{data_dir}/sf0.001/trip_records.parquet", str(tmp_path / "run")
