@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from itertools import groupby
@@ -27,20 +28,43 @@ SKIPPED = frozenset(
 RAW = frozenset("script style textarea title noscript iframe".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 BLOCKS = frozenset(
-    "address article blockquote body br center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr html li main ol p pre section table tbody td tfoot th thead tr ul".split()
+    "address article aside blockquote body br caption center dd details dialog dir div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr"
+    " html legend li main menu nav ol p pre search section summary table tbody td tfoot th thead tr ul".split()
 )
 PARAGRAPHS = frozenset("p pre td blockquote li dd".split())
-# Words in class, id or role that mark what surrounds an article, unless the article is inside.
-AROUND = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|header|masthead|menu|nav|navbar|navigation"
-    r"|newsletter|notice|pager|pagination|popup|promo|promotion|related|replies|respond|share|sharing|sidebar|social|sponsor|sponsored|subscribe|widget|complementary|contentinfo)(?:$|[\s_-])",
-    re.IGNORECASE,
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# A class, id or role marks what surrounds an article, unless the article is inside, if it has one of
+# these words and no others than these and those below: "share-buttons" does, "share-price" doesn't.
+AROUND = frozenset(
+    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies disqus footer header"
+    " masthead menu nav navbar navigation newsletter notice pager pagination popup promo promotion related replies respond share sharing sidebar social sponsor sponsored"
+    " subscribe widget".split()
+)
+BESIDE = frozenset(
+    "area articles bar block body bottom box button buttons container content footer form global has icons inner left links list main menu message outer page panel policy"
+    " posts primary right secondary section signup site slot thread top unit wrap wrapper".split()
 )
 # Names of elements that hold other people's or other pages' texts, however long these are.
-OTHERS = re.compile(r"(?:^|\s)(?:comments?|disqus|replies|respond|related)(?:[_-](?:area|articles|body|content|list|posts|section|thread))?(?:$|\s)", re.IGNORECASE)
-_TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.DOTALL)
-_ATTRIBUTE = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
-_HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.IGNORECASE)
+OTHERS = re.compile(r"(?:comments?|disqus|replies|respond|related)(?:[_-](?:area|articles|body|content|list|posts|section|thread))?")
+# Possessive throughout, so that no text is read twice. A quote that is never closed is part of an unquoted value.
+_VALUE = r"""\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s>]*+))"""
+_ATTRIBUTE = re.compile(rf"[\s/]*+([^\s/>][^\s/>=]*+)(?:{_VALUE})?+")
+_TOKEN = re.compile(rf"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[\s/]++|[^\s/>][^\s/>=]*+(?:{_VALUE})?+)*+)(>|\Z)|<[!?/][^>]*+(?:>|\Z)", re.DOTALL)
+_UNSHOWN = re.compile(r"display\s*:\s*none", re.IGNORECASE)
+
+
+def attributes(written: str) -> dict[str, str]:
+    """The attributes of a start tag by lower-case name; the first of equal names counts."""
+    found: dict[str, str] = {}
+    for name, *values in _ATTRIBUTE.findall(written):
+        found.setdefault(name.lower(), html.unescape("".join(values)))
+    return found
+
+
+def is_around(name: str) -> bool:
+    """Whether a class, id or role names what surrounds an article."""
+    words = set(re.split("[_-]+", name)) - {""}
+    return not words.isdisjoint(AROUND) and words <= AROUND | BESIDE
 
 
 @dataclass(eq=False)
@@ -49,6 +73,7 @@ class Node:
 
     name: str
     parent: Node | None = None
+    block: Node | None = None
     skipped: bool = False
     around: bool = False
     others: bool = False
@@ -64,9 +89,24 @@ class Node:
 
 
 def parse(page: str) -> list[Node]:
-    """All elements of a page, each after its parent; the first is a root without a name."""
+    """All elements of a page, each after its parent; the first is a root without a name.
+
+    Takes time in proportion to the page, however broken its markup is. A tag
+    that the page's end cuts off is left out.
+    """
     root = Node("")
+    root.block = root
     nodes, here, at = [root], root, 0
+    unclosed: dict[str, list[Node]] = defaultdict(list)
+
+    def close(node: Node) -> Node:
+        """Close an element and all that is open inside it."""
+        last = here
+        while last is not node.parent:
+            unclosed[last.name].pop()
+            last = last.parent
+        return last
+
     while True:
         token = _TOKEN.search(page, at)
         if text := page[at : token.start() if token else len(page)]:
@@ -74,33 +114,34 @@ def parse(page: str) -> list[Node]:
         if not token:
             return nodes
         at = token.end()
-        if not token[2]:
+        if not token[2] or not token[7]:
             continue
         name = token[2].lower()
         if token[1]:
-            node = here
-            while node is not root and node.name != name:
-                node = node.parent
-            if node is not root:
-                here = node.parent
+            if unclosed[name]:
+                here = close(unclosed[name][-1])
             continue
         # A new paragraph, item or cell ends an open one of its kind.
         if name in BLOCKS and name != "br":
-            node = here
-            while node is not root and node.name not in BLOCKS:
-                node = node.parent
-            if node.name == "p" or name == node.name and name in ("li", "td", "th", "tr", "dd", "dt"):
-                here = node.parent
-        marked = " ".join(a or b or c for a, b, c in _ATTRIBUTE.findall(token[3])) if token[3] else ""
-        node = Node(name, here, here.skipped or name in SKIPPED or bool(token[3] and _HIDDEN.search(token[3])))
-        node.around = name == "form" or bool(marked and AROUND.search(marked)) and name not in ("html", "body", "article", "main")
-        node.others = here.others or bool(marked and OTHERS.search(marked)) and name not in ("html", "body")
+            block = here.block
+            if block.name == "p" or name == block.name and name in ("li", "td", "th", "tr", "dd", "dt"):
+                here = close(block)
+        node = Node(name, here, None, here.skipped or name in SKIPPED, name == "form", here.others)
+        node.block = node if name in BLOCKS else here.block
+        if token[3]:
+            found = attributes(token[3])
+            node.skipped = node.skipped or "hidden" in found or bool(_UNSHOWN.search(found.get("style", "")))
+            if name not in HEADINGS and name not in ("html", "body"):
+                names = " ".join(found.get(key, "") for key in ("class", "id", "role")).lower().split()
+                node.around = node.around or name not in ("article", "main") and any(map(is_around, names))
+                node.others = node.others or any(map(OTHERS.fullmatch, names))
         here.parts.append(node)
         nodes.append(node)
         if name in RAW:
-            end = re.compile(rf"</{name}\s*>", re.IGNORECASE).search(page, at)
+            end = re.compile(rf"</{name}(?:[\s/][^>]*+)?>", re.IGNORECASE).search(page, at)
             at = end.end() if end else len(page)
         elif name not in VOID:
+            unclosed[name].append(node)
             here = node
 
 
@@ -149,9 +190,7 @@ def best_container(nodes: list[Node]) -> Node:
     for node in nodes:
         if node.name in PARAGRAPHS and not node.skipped and node.parent and node.length:
             points = 1 + node.commas + node.length / 100
-            holder = node.parent
-            while holder.name and holder.name not in BLOCKS:
-                holder = holder.parent
+            holder = node.parent.block
             holder.points += points
             if holder.parent:
                 holder.parent.points += points / 2
@@ -216,7 +255,10 @@ def extract_main_text(page: str | None) -> str:
 
 
 def add_main_text(pages: DataFrame, html_column: str = "html", text_column: str = "text") -> DataFrame:
-    """`pages` with the main text of each page."""
+    """`pages` with the main text of each page; a column named like `text_column` is replaced.
+
+    A null or empty page has an empty text.
+    """
 
     @F.pandas_udf("string")
     def extracted(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

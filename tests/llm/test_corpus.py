@@ -6,6 +6,7 @@ All texts, people, numbers and pages are made up for the tests.
 import base64
 import hashlib
 import random
+import time
 
 import numpy as np
 import pytest
@@ -205,6 +206,32 @@ def test_marked_elements_around_an_article_are_kept(wrapper, article):
     assert main_text.extract_main_text(page) == "The text, in full. Its end, after all."
 
 
+@pytest.mark.parametrize(
+    "inside, text",
+    [
+        ("<div style='overflow: hidden !important'>Shown</div>", "Shown"),
+        ("<p title='A hidden gem'>Kept</p>", "Kept"),
+        ("<p data-x=don't>One</p><p>It's two</p>", "One It's two"),
+        ("<h2 class='section-header'>Head</h2><h2 id=related>Related work</h2><p>x</p>", "Head Related work x"),
+        ("<div class='share-price'>12.5</div><div class='share-buttons'>Tweet</div>", "12.5"),
+        ("<details><summary>More</summary>Text</details>", "More Text"),
+        ("a<p hidden>b</p><p style='display : none'>c</p><p HIDDEN=''>d</p><p class=cookie-notice>e</p>f", "a f"),
+        ("one<nav>menu</nav>two <b>th</b>ree<!-- > -->4 < 5</nothing>", "one two three4 < 5"),
+    ],
+)
+def test_ordinary_markup_loses_no_text(inside, text):
+    body = "".join(f"<p>Paragraph {k}, with some text.</p>" for k in range(3))
+    want = " ".join(f"Paragraph {k}, with some text." for k in range(3))
+    assert main_text.extract_main_text(f"<body><article>{inside}{body}</article><p>Out</p></body>") == f"{text} {want}"
+
+
+@pytest.mark.parametrize("piece", ['<p class="a>x', "<b>x", "<a <", "<a x='>", "<!x", "</x <b>", "<i><p>x", "<div>x", "x</b>", '<a b="', "<li><b>y", "<script ", "&amp"])
+def test_broken_markup_takes_linear_time(piece):
+    started = time.process_time()
+    main_text.extract_main_text(piece * (1_000_000 // len(piece)))
+    assert time.process_time() - started < 15
+
+
 def test_quality_of_held_out_documents(spark, data_dir):
     docs, labels = (spark.read.parquet(f"{data_dir}/sf0.01/{name}.parquet") for name in ("documents", "labels"))
     scored = quality.document_quality(spark, f"{data_dir}/sf0.01").where("held_out").join(labels, "doc_id").where("quality is not null").collect()
