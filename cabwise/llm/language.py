@@ -1,7 +1,8 @@
 """Language identification with a Bloom filter of language bitmasks.
 
 Every byte n-gram that is typical of some languages is entered in one Bloom
-filter whose slots hold a bitmask, one bit per language. Looking an n-gram up
+filter whose slots hold a bitmask, one bit per language, in as many 64-bit
+words as it takes. Looking an n-gram up
 gives all its languages at once: the AND of its slots. A text's language is
 the one with the most n-grams, after subtracting the false hits to be expected
 from how full that language's bits are.
@@ -70,6 +71,11 @@ def _gram_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield from summed()
 
 
+def has_bit(masks: np.ndarray, number: int) -> np.ndarray:
+    """Whether each row of 64-bit words has the bit of a language."""
+    return (masks[:, number // 64] >> np.uint64(number % 64)) & np.uint64(1) == 1
+
+
 @dataclass
 class LanguageFilter:
     """Bit-sliced Bloom filter; `false_hits` is the chance, per language, that an absent n-gram is found."""
@@ -79,12 +85,14 @@ class LanguageFilter:
     false_hits: np.ndarray
 
     @classmethod
-    def of(cls, languages: list[str], grams: np.ndarray, masks: np.ndarray) -> LanguageFilter:
+    def of(cls, languages: list[str], grams: np.ndarray, numbers: np.ndarray) -> LanguageFilter:
+        """`numbers` says for each n-gram in which language it is typical; an n-gram may recur."""
         size = 1 << max(10, int(np.ceil(np.log2(max(1, len(grams)) * SLOTS_PER_GRAM))))
-        slots = np.zeros(size, np.uint64)
+        slots = np.zeros((size, -(-len(languages) // 64)), np.uint64)
+        bits = np.uint64(1) << (numbers % 64).astype(np.uint64)
         for turn in range(LOOKUPS):
-            np.bitwise_or.at(slots, cls._slot(grams, turn, size), masks)
-        filled = np.array([np.mean((slots >> np.uint64(k)) & np.uint64(1)) for k in range(len(languages))])
+            np.bitwise_or.at(slots, (cls._slot(grams, turn, size), numbers // 64), bits)
+        filled = np.array([np.mean(has_bit(slots, k)) for k in range(len(languages))])
         return cls(languages, slots, filled**LOOKUPS)
 
     @staticmethod
@@ -109,7 +117,7 @@ class LanguageFilter:
             masks = self.languages_of(grams)
             total = np.bincount(owner, minlength=len(part))
             hits = np.stack(
-                [np.bincount(owner[(masks >> np.uint64(k)) & np.uint64(1) == 1], minlength=len(part)) for k in range(len(self.languages))],
+                [np.bincount(owner[has_bit(masks, k)], minlength=len(part)) for k in range(len(self.languages))],
                 axis=1,
             )
             corrected = np.maximum(0, (hits - total[:, None] * self.false_hits) / (1 - self.false_hits))
@@ -128,8 +136,8 @@ def learn_languages(labelled: DataFrame, least_rate: float = 2e-6, least_share:
     `least_rate` of all n-grams, and whose rate is at least `least_share` of
     its highest rate in any language. Since rates sum to 1, no language can
     have more than 1 / `least_rate` n-grams, whatever the size of the corpus;
-    this bounds what is collected and broadcast. At most 64 languages. Without
-    any, all texts are `und`.
+    this bounds what is collected and broadcast. Without any language, all
+    texts are `und`.
     """
     counts = (
         labelled.where("lang is not null and text is not null")
@@ -146,10 +154,8 @@ def learn_languages(labelled: DataFrame, least_rate: float = 2e-6, least_share:
     )
     rows = typical.select("lang", "gram").toPandas()
     languages = sorted(rows["lang"].unique())
-    if len(languages) > 64:
-        raise ValueError(f"a bitmask holds 64 languages; the labels name {len(languages)}")
-    bits = np.uint64(1) << rows["lang"].map({lang: k for k, lang in enumerate(languages)}).to_numpy(np.uint64)
-    return LanguageFilter.of(languages, rows["gram"].to_numpy(np.uint64), bits)
+    numbers = rows["lang"].map({lang: k for k, lang in enumerate(languages)}).to_numpy(np.int64)
+    return LanguageFilter.of(languages, rows["gram"].to_numpy(np.uint64), numbers)
 
 
 def identify_languages(docs: DataFrame, model: LanguageFilter, text_column: str = "text") -> DataFrame:

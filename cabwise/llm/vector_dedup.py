@@ -8,7 +8,11 @@ some pass. Links found in all passes are united to components.
 How many passes that takes depends on how many vectors there are and how they
 crowd. So a sample of them gets made partners, each at the least cosine in a
 random direction. These go through the passes like all others, and rounds of
-passes are added until nearly all of them have been met.
+passes are added until nearly all of them have been met. Each round doubles the
+window, so that few rounds suffice however dense the table is.
+
+Of equal vectors one stands for all, with their number as its weight. A vector
+that makes up much of the table is therefore compared once.
 
 A window is too small for a dense group, whose members link with all others.
 So within each component all pairs are then compared, in blocks of bounded
@@ -137,9 +141,10 @@ def _round_links(units: DataFrame, schema: str, passes: int, turn: int, window:
 
 
 def _block_links(left: pd.DataFrame, right: pd.DataFrame, least_cosine: float) -> pd.DataFrame:
+    """How many vectors those of one block are linked with in another; equal ones count as often as they occur."""
     cosines = _matrix(left["unit"]) @ _matrix(right["unit"]).T
     linked = (cosines >= least_cosine) & (left["vec_id"].to_numpy()[:, None] != right["vec_id"].to_numpy())
-    return pd.DataFrame({"vec_id": left["vec_id"], "n_links": linked.sum(axis=1)})
+    return pd.DataFrame({"vec_id": left["vec_id"], "n_links": linked @ right["copies"].to_numpy()})
 
 
 def near_duplicate_vectors(
@@ -165,22 +170,28 @@ def near_duplicate_vectors(
     apart = max(LEAST_APART, ids.count() // PARTNERS)
     sampled = table.withColumn("sampled", F.pmod(F.xxhash64("vec_id"), F.lit(apart)) == 0)
     unit_schema = "vec_id long, size int, unit binary, made boolean"
-    units = saved(sampled.mapInPandas(lambda b: _units(b, least_cosine), unit_schema), "units")
-    made = units.where("made").count()
+    units = saved(sampled.mapInPandas(lambda b: _units(b, least_cosine), unit_schema).withColumn("digest", F.sha2("unit", 256)), "units")
+    partners, real = units.where("made"), units.where("not made")
+    made = partners.count()
+    # The smallest id stands for all equal vectors.
+    first = F.min_by(F.struct("size", "unit"), "vec_id").alias("first")
+    single = saved(real.groupBy("digest").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"), first), "single-vectors")
+    single = single.select("digest", "vec_id", "copies", "first.*")
+    compared = single.select("vec_id", "size", "unit", F.lit(False).alias("made")).union(partners.select("vec_id", "size", "unit", "made"))
 
     found, turn = None, 0
     while found is None or made - found.where("b is null").select("a").distinct().count() > MOST_MISSED * made:
-        links = _round_links(units, unit_schema, passes, turn, window, least_cosine)
+        links = _round_links(compared, unit_schema, passes, turn, window << turn, least_cosine)
         found, turn = links if found is None else found.union(links), turn + 1
-    components = connected_components(found.where("b is not null"))
+    components = connected_components(found.where("b is not null")).withColumnRenamed("node", "vec_id")
 
-    members = saved(units.where("not made").join(components.withColumnRenamed("node", "vec_id"), "vec_id").select("vec_id", "component", "unit"), "members")
+    members = saved(single.join(components, "vec_id").select("vec_id", "component", "unit", "copies"), "members")
     sizes = members.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int")
     blocked = saved(members.join(sizes, "component").withColumn("block", block), "blocks")
     others = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     left = blocked.select("vec_id", "unit", "component", F.col("block").alias("left"), others.alias("right"))
-    right = blocked.select("vec_id", "unit", "component", others.alias("left"), F.col("block").alias("right"))
+    right = blocked.select("vec_id", "unit", "copies", "component", others.alias("left"), F.col("block").alias("right"))
     place = ["component", "left", "right"]
     counts = (
         left.groupBy(*place)
@@ -189,10 +200,15 @@ def near_duplicate_vectors(
         .groupBy("vec_id")
         .agg(F.sum("n_links").alias("n_links"))
     )
+    of_single = saved(
+        single.join(counts, "vec_id", "left")
+        .join(components, "vec_id", "left")
+        .select("digest", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "vec_id").alias("component")),
+        "vector-links",
+    )
     return (
         table.select("vec_id")
-        .join(counts, "vec_id", "left")
-        .join(components.withColumnRenamed("node", "vec_id"), "vec_id", "left")
+        .join(real.select("vec_id", "digest").join(of_single, "digest"), "vec_id", "left")
         .select(
             F.col("vec_id").alias(id_column),
             F.coalesce("n_links", F.lit(0)).alias("n_links"),

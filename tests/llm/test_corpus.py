@@ -148,6 +148,14 @@ def test_languages_are_told_apart(spark):
     assert {(r["lang_pred"], r["score"]) for r in language.identify_languages(docs, untaught).collect()} == {("und", 0.0)}
 
 
+def test_a_hundred_languages():
+    grams = np.arange(100 * 200, dtype=np.uint64)
+    model = language.LanguageFilter.of([f"l{k}" for k in range(100)], grams, np.arange(100 * 200) // 200)
+    masks = model.languages_of(grams)
+    assert all(language.has_bit(masks, k)[200 * k : 200 * k + 200].all() for k in range(100))
+    assert np.mean([language.has_bit(masks, k).sum() for k in range(100)]) < 220
+
+
 def test_vector_links_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     centres = np.repeat(rng.normal(size=(30, 16)), 20, axis=0)
@@ -164,6 +172,18 @@ def test_vector_links_equal_brute_force(spark):
     assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in got} == want
 
 
+def test_equal_vectors_are_compared_once(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    common, near, alone = rng.normal(size=(3, 16))
+    near = common + 0.05 * near
+    vectors = [common] * 30_000 + [2 * common] * 10 + [near] * 5 + [alone]
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    compared, links = [], vector_dedup._round_links
+    monkeypatch.setattr(vector_dedup, "_round_links", lambda units, *rest: compared.append(units.where("not made").count()) or links(units, *rest))
+    got = vector_dedup.near_duplicate_vectors(rows).groupBy("n_links", "component_id").count().collect()
+    assert {tuple(r) for r in got} == {(30_014, 0, 30_015), (0, 30_015, 1)} and max(compared) <= 4
+
+
 def test_isolated_pairs_are_met_in_a_crowd(spark):
     rng = np.random.default_rng(5)
     crowd = rng.normal(size=(4000, 32)) + 1.5
@@ -240,6 +260,11 @@ def test_quality_of_held_out_documents(spark, data_dir):
     assert quality.score_quality(table(spark, ODD), model).where("quality_score between 0 and 1").count() == len(ODD)
 
 
+def test_different_words_give_different_vectors():
+    river, other = quality.text_features([b"the river runs to the sea", b"zzz qqqqq xxxx kk vvv jjj"])
+    assert (river[: quality.FEATURES] * other[: quality.FEATURES]).sum() == 0 and river[: quality.FEATURES].any()
+
+
 def test_tokens_equal_the_tokenizer(spark):
     path = tokens.default_tokenizer()
     reference = Tokenizer.from_file(path)
