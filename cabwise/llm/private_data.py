@@ -12,6 +12,8 @@ expressions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +35,8 @@ NEAR = 100
 MOST_DISCLOSED = 0.9
 # A term must stand near an entity in so many different texts; copies of one text count once.
 LEAST_TEXTS = 5
+# Characters of text, and entries of an array, that are handled as one block where the work on a block grows faster than its size.
+TEXT_BLOCK, ARRAY_BLOCK = 16_384, 256
 # Terms that are broadcast at most; more are joined by shuffling.
 MOST_BROADCAST = 500_000
 
@@ -49,29 +53,58 @@ _VALID = {
 }
 
 
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body` of a value that is worked out once."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def running_sums(sizes: Column) -> Column:
+    """The sum up to and with each entry of an array of ints. Appending copies an array, so sums are made in blocks."""
+
+    def of_block(first: Column) -> Column:
+        add = lambda done, size: F.array_append(done, F.element_at(done, -1) + size)
+        return F.aggregate(F.slice(sizes, first, ARRAY_BLOCK), F.array(F.lit(0)), add)
+
+    def joined(blocks: Column) -> Column:
+        add = lambda done, block: F.array_append(done, F.element_at(done, -1) + F.element_at(block, -1))
+        before = F.slice(F.aggregate(blocks, F.array(F.lit(0)), add), F.lit(1), F.size(blocks))
+        return F.flatten(F.zip_with(blocks, before, lambda block, start: F.transform(F.slice(block, 2, ARRAY_BLOCK), lambda end: end + start)))
+
+    starts = F.sequence(F.lit(1), F.size(sizes), F.lit(ARRAY_BLOCK))
+    return F.when(F.size(sizes) > 0, _let(F.transform(starts, of_block), joined)).otherwise(F.array().cast("array<int>"))
+
+
 def matches(text: Column, pattern: Column, kind: str) -> Column:
     """All matches of a pattern as an array of (start, rank, end, kind, value), in code points, end exclusive."""
     rank = KINDS.index(kind) if kind in KINDS else len(KINDS)
-    span = "struct<start:int,rank:int,end:int,kind:string,value:string>"
     parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, pattern, F.lit(0)).alias("value"))
-    found = F.aggregate(
-        F.filter(parts, lambda part: part["value"].isNotNull()),
-        F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{span}>").alias("spans")),
-        lambda done, part: F.struct(
-            (done["at"] + F.length(part["gap"]) + F.length(part["value"])).alias("at"),
-            F.array_append(
-                done["spans"],
-                F.struct(
-                    (done["at"] + F.length(part["gap"])).alias("start"),
-                    F.lit(rank).alias("rank"),
-                    (done["at"] + F.length(part["gap"]) + F.length(part["value"])).alias("end"),
-                    F.lit(kind).alias("kind"),
-                    part["value"].alias("value"),
-                ),
-            ).alias("spans"),
-        ),
-    )
-    return found["spans"]
+
+    def placed(part: Column, end: Column) -> Column:
+        start = end - F.length(part["value"])
+        return F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"), part["value"].alias("value"))
+
+    def spans(found: Column) -> Column:
+        sizes = F.transform(found, lambda part: F.length(part["gap"]) + F.length(part["value"]))
+        return F.zip_with(found, _let(sizes, running_sums), placed)
+
+    return _let(F.filter(parts, lambda part: part["value"].isNotNull()), spans)
+
+
+def text_blocks(text: Column) -> Column:
+    """The text in pieces of `TEXT_BLOCK` characters. A place in a piece is found quickly, one in a very long text isn't."""
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{TEXT_BLOCK}}}"), F.lit(0))
+
+
+def _around(blocks: Column, span: Column) -> tuple[Column, Column]:
+    """The characters within reach before and after a span."""
+
+    def block(number: Column) -> Column:
+        return F.coalesce(F.when(number >= 0, F.get(blocks, number)), F.lit(""))
+
+    first, last = F.floor(span["start"] / TEXT_BLOCK).cast("int"), F.floor(span["end"] / TEXT_BLOCK).cast("int")
+    size, reach = F.least(span["start"], F.lit(NEAR)), F.greatest(first - 1, F.lit(0)) * TEXT_BLOCK
+    before = F.substring(F.concat(block(first - 1), block(first)), span["start"] - size - reach + 1, size)
+    return before, F.substring(F.concat(block(last), block(last + 1)), span["end"] - last * TEXT_BLOCK + 1, F.lit(NEAR))
 
 
 def base_spans(text: Column) -> Column:
@@ -102,12 +135,18 @@ def disclosing_terms(found: DataFrame, most_disclosed: float = MOST_DISCLOSED) -
 
     Everything is counted over the distinct texts, so that copies neither add to a term nor take from it.
     """
-    entities = found.where(F.size("base") > 0).select("text", F.xxhash64("text").alias("key"), F.explode("base").alias("e"))
     # Whole words within reach on either side; the word cut off at the far end is left out.
-    start, end = F.col("e.start"), F.col("e.end")
-    before = F.regexp_replace(F.substring(F.col("text"), F.greatest(start - NEAR, F.lit(0)) + 1, F.least(start, F.lit(NEAR))), r"^[\p{L}\p{N}]++", "")
-    after = F.regexp_replace(F.substring(F.col("text"), end + 1, F.lit(NEAR)), r"[\p{L}\p{N}]++$", "")
-    places = entities.select("key", start.alias("start"), F.lower(F.col("e.value")).alias("entity"), before.alias("before"), after.alias("after"))
+    def place(span: Column) -> Column:
+        before, after = _around(F.col("blocks"), span)
+        return F.struct(
+            span["start"].alias("start"),
+            F.lower(span["value"]).alias("entity"),
+            F.regexp_replace(before, r"^[\p{L}\p{N}]++", "").alias("before"),
+            F.regexp_replace(after, r"[\p{L}\p{N}]++$", "").alias("after"),
+        )
+
+    holding = found.where(F.size("base") > 0).select(F.xxhash64("text").alias("key"), "base", text_blocks(F.col("text")).alias("blocks"))
+    places = holding.select("key", F.inline(F.transform("base", place)))
     places = saved(places.distinct(), "entities")
     near = places.select("key", "entity", F.explode(F.concat(_words(F.col("before")), _words(F.col("after")))).alias("term"))
     together = (
@@ -177,23 +216,23 @@ def find_private_data(docs: DataFrame, id_column: str = "doc_id", text_column: s
 
 
 def masked(text: Column, spans: Column) -> Column:
-    """The text with each span replaced by its kind in brackets; spans that overlap are replaced as one."""
-    pieces = F.aggregate(
-        spans,
-        F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("pieces")),
-        lambda done, s: F.struct(
-            F.greatest(done["at"], s["end"]).alias("at"),
-            F.when(
-                s["start"] >= done["at"],
-                F.concat(
-                    done["pieces"],
-                    F.array(F.substring(text, done["at"] + 1, s["start"] - done["at"]), F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]"))),
-                ),
-            ).otherwise(done["pieces"]).alias("pieces"),
-        ),
-        lambda done: F.concat(F.array_join(done["pieces"], ""), F.substring(text, done["at"] + 1, F.length(text))),
-    )
-    return F.when(F.size(spans) > 0, pieces).otherwise(text)
+    """The text with each span replaced by its kind in brackets; spans that overlap are replaced as one. `spans` are in order."""
+
+    def masked_block(block: Column, number: Column) -> Column:
+        first = number * TEXT_BLOCK
+        inside = F.filter(spans, lambda s: (s["start"] < first + TEXT_BLOCK) & (s["end"] > first))
+
+        def add(done: Column, s: Column) -> Column:
+            kind = F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]"))
+            pieces = F.concat(done["pieces"], F.array(F.substring(block, done["at"] - first + 1, s["start"] - done["at"]), kind))
+            # A span that starts in the block before has been named there.
+            return F.struct(F.greatest(done["at"], s["end"]).alias("at"), F.when(s["start"] >= done["at"], pieces).otherwise(done["pieces"]).alias("pieces"))
+
+        start = F.struct(first.alias("at"), F.array().cast("array<string>").alias("pieces"))
+        rest = lambda done: F.concat(F.array_join(done["pieces"], ""), F.substring(block, done["at"] - first + 1, F.lit(TEXT_BLOCK)))
+        return F.aggregate(inside, start, add, rest)
+
+    return F.when(F.size(spans) > 0, F.array_join(F.transform(text_blocks(text), masked_block), "")).otherwise(text)
 
 
 def document_private_data(spark: SparkSession, tables_dir: str) -> DataFrame:

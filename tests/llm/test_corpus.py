@@ -119,6 +119,26 @@ def test_private_data_is_found_and_masked(spark):
     assert first["m"] == "Mail: 😀 [EMAIL], 10.0.0.256 or [IP]; card [CARD], call [PHONE]."
 
 
+def test_long_texts_are_searched_and_masked_in_seconds(spark):
+    address = "Ü{}.😀 lee{}@mail.example; "
+    text = "".join(address.format(k, k) for k in range(60_000))
+    found = private_data.find_private_data(table(spark, [(1, text), (2, "x" * 40_000 + " a@b.example " + "y" * 40_000)]))
+    started = time.monotonic()
+    rows = {r["doc_id"]: r for r in found.select("doc_id", "base", private_data.masked(found["text"], found["spans"]).alias("m")).collect()}
+    assert time.monotonic() - started < 60
+    assert all(text[s["start"] : s["end"]] == s["value"] == f"lee{k}@mail.example" for k, s in enumerate(rows[1]["base"])) and len(rows[1]["base"]) == 60_000
+    assert rows[1]["m"] == "".join(f"Ü{k}.😀 [EMAIL]; " for k in range(60_000))
+    assert rows[2]["m"] == "x" * 40_000 + " [EMAIL] " + "y" * 40_000
+
+
+def test_a_span_across_blocks_is_masked_once(spark, monkeypatch):
+    monkeypatch.setattr(private_data, "TEXT_BLOCK", 7)
+    text = "to ann.lee@mail.example, 10.0.0.1 and on"
+    found = private_data.find_private_data(table(spark, [(1, text), (2, "")]))
+    got = {r[0]: r[1] for r in found.select("doc_id", private_data.masked(found["text"], found["spans"])).collect()}
+    assert got == {1: "to [EMAIL], [IP] and on", 2: ""}
+
+
 def test_terms_that_disclose_an_entity_are_found(spark):
     rows = [(i, f"{prose(i, 30)} {WORDS[i % 50]} Quillfeather {WORDS[i % 47]} q@mail.example {prose(i + 500, 30)}") for i in range(40)]
     rows += [(100 + i, prose(1000 + i, 400)) for i in range(40)]
@@ -306,10 +326,11 @@ def test_overlaps_survive_substitutions(spark):
 def test_pipeline_stages_take_odd_and_empty_tables(spark, data_dir):
     import corpus_pipeline
 
-    schema = "doc_id long, text string, lang string, source string, n_chars long"
-    for rows in ([], [(i, t, None, None, None) for i, t in ODD]):
+    schema = "doc_id long, text string, lang string, source string, n_chars long, quality_score string, base string, spans string"
+    for rows in ([], [(i, t, None, None, None, "q", "b", "s") for i, t in ODD]):
         docs = table(spark, rows, schema)
         for _, stage in corpus_pipeline.STAGES[:-1]:
-            assert stage(spark, docs, f"{data_dir}/sf0.001").columns == docs.columns
-            assert stage(spark, docs, f"{data_dir}/sf0.001").count() <= len(rows)
+            result = stage(spark, docs, f"{data_dir}/sf0.001")
+            assert result.columns == docs.columns and result.count() <= len(rows)
+            assert {tuple(r) for r in result.select("quality_score", "base", "spans").collect()} <= {("q", "b", "s")}
         assert corpus_pipeline.STAGES[-1][1](spark, docs, f"{data_dir}/sf0.001").count() == len(rows)
