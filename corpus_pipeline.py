@@ -21,8 +21,8 @@ from cabwise.llm.tokens import default_tokenizer, encode_documents
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose nearest labelled neighbours speak for them; a fifth of the labels stays unused, to measure with."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(~is_held_out(F.col("doc_id")))
-    scored = score_quality(docs, learn_quality(docs, labels))
-    return scored.where(F.col("quality_score") >= LEAST_SCORE).select(docs.columns)
+    scored = score_quality(docs.select(F.struct(*docs.columns).alias("document"), "text"), learn_quality(docs, labels))
+    return scored.where(F.col("quality_score") >= LEAST_SCORE).select("document.*")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,9 +37,10 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def mask_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with personal data and the terms that disclose it replaced by their kind."""
-    found = find_private_data(docs)
-    text = masked(F.col("text"), F.col("spans"))
-    return found.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    found = find_private_data(docs.select(F.struct(*docs.columns).alias("document"), "text"))
+    clean = found.select("document", masked(F.col("text"), F.col("spans")).alias("text"))
+    changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long").alias("n_chars")}
+    return clean.select(*(changed.get(c, F.col(f"document.{c}")) for c in docs.columns))
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
