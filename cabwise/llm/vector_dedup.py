@@ -99,8 +99,23 @@ def _matrix(units: pd.Series) -> np.ndarray:
     return np.frombuffer(b"".join(units), np.float64).reshape(len(units), -1)
 
 
+def _joined(a: np.ndarray, b: np.ndarray) -> pd.DataFrame:
+    """As few links as join the same ids as the links given: each id with the smallest it is joined to."""
+    ids, places = np.unique(np.concatenate([a, b]), return_inverse=True)
+    left, right = places[: len(a)], places[len(a) :]
+    label, before = np.arange(len(ids)), None
+    while before is None or (label != before).any():
+        before, lowest = label, np.minimum(label[left], label[right])
+        label = label.copy()
+        for end in (left, right, before[left], before[right]):
+            np.minimum.at(label, end, lowest)
+        label = label[label]
+    moved = label != np.arange(len(ids))
+    return pd.DataFrame({"a": ids[label[moved]], "b": ids[moved]})
+
+
 def _window_links(batches: Iterator[pd.DataFrame], window: int, least_cosine: float) -> Iterator[pd.DataFrame]:
-    """Links of each row with its `window` followers of the same pass and length. Rows come in order.
+    """What joins the rows that are linked with one of their `window` followers of the same pass and length. Rows come in order.
 
     A made partner that is linked with a vector gives its id and null instead.
     """
@@ -123,8 +138,7 @@ def _window_links(batches: Iterator[pd.DataFrame], window: int, least_cosine: fl
                 met.append(ids[step:][near & ~made[:-step] & made[step:]])
         held = rows.tail(window).reset_index(drop=True)
         if a:
-            left, right = np.concatenate(a), np.concatenate(b)
-            yield pd.DataFrame({"a": np.minimum(left, right), "b": np.maximum(left, right)})
+            yield _joined(np.concatenate(a), np.concatenate(b))
             yield pd.DataFrame({"a": np.concatenate(met), "b": pd.array([None] * sum(map(len, met)), "Int64")})
 
 
