@@ -74,13 +74,12 @@ def write_by_start_month(trips: DataFrame, out_path: str) -> DataFrame:
     """Write distinct trips partitioned by start month; report each partition.
 
     Partition overwrite is dynamic, so rewriting a month replaces only that
-    month's folder. Rows are sorted by month within each task rather than
-    shuffled by month, so a month that holds a third of the data does not
-    land on one task.
+    month's folder. Small months are written by one task each; Spark splits a large
+    one over several.
     """
     rows = distinct_rows(trips).withColumn("start_month", F.trunc("start_ts", "month").cast("date"))
     (
-        rows.sortWithinPartitions("start_month")
+        rows.hint("rebalance", "start_month")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("start_month")

@@ -86,7 +86,7 @@ def export_trip_sample(trips: DataFrame, out_path: str, fraction: float = 0.05,
     trip schema by header name.
     """
     csv_sink(random_sample(trips, fraction, seed), out_path, header=True)
-    return csv_scan(trips.sparkSession, out_path, schema=TRIP_SCHEMA)
+    return csv_scan(trips.sparkSession, out_path, schema=TRIP_SCHEMA, line_breaks=True)
 
 
 def export_sample(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:

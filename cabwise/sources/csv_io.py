@@ -7,11 +7,11 @@ is ``""``. Reading binds a declared schema by name from the header line.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cabwise.sources.export_lines import header_to_column, normalise_name
+from cabwise.sources.export_lines import clean_line, header_to_column, normalise_name, split_fields
 from cabwise.sources.tables import TRIP_SCHEMA, conform
 from cabwise.storage import saved
 
@@ -35,10 +35,11 @@ def csv_sink(df: DataFrame, path: str, header: bool = True) -> str:
 _EMPTY_MARK = "\u0000empty\u0000"
 
 
-def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None, header: bool = True) -> DataFrame:
-    """Read a CSV folder whose files share one header; text may hold line breaks.
+def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None, header: bool = True, line_breaks: bool = False) -> DataFrame:
+    """Read a CSV folder whose files share one header.
 
-    With a schema, columns are bound by header name and cast; without one,
+    With ``line_breaks``, text may hold line breaks, but each file is then read
+    by one task; without, many tasks share a large file. With a schema, columns are bound by header name and cast; without one,
     types are inferred from the data (an extra full scan)."""
     reader = spark.read.options(
         header=str(header).lower(),
@@ -46,7 +47,7 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None,
         ignoreTrailingWhiteSpace="false",
         timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
         emptyValue=_EMPTY_MARK,
-        multiLine="true",
+        multiLine=str(line_breaks).lower(),
     )
     df = reader.option("inferSchema", str(schema is None).lower()).csv(path)
     if schema is not None and not header:
@@ -62,20 +63,27 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None,
     return restored if schema is None else conform(restored, schema)
 
 
-def load_trip_csv(spark: SparkSession, path: str, timestamp_format: str = "MM/dd/yyyy hh:mm:ss a") -> DataFrame:
+def load_trip_csv(spark: SparkSession, path: str, timestamp_format: str = "MM/dd/yyyy hh:mm:ss a", line_breaks: bool = False) -> DataFrame:
     """Trips from a folder of CSV files with the portal's headings ("Trip Seconds").
 
-    Each file has a header and its own order of columns; values are bound by
-    heading, whatever its case and white space. Empty text is null. A first
-    pass collects the headers (a row per file), a second one reads the rows.
+    Each file has a header, with its own columns in its own order; values are
+    bound by heading, whatever its case and white space. Empty text is null. A
+    first pass collects the headers (a row per file), a second one reads the
+    rows. ``line_breaks`` is as in ``csv_scan``.
     """
-    options = dict(header="false", multiLine="true", escape='"', ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false", emptyValue="")
-    raw = spark.read.options(**options).csv(path)
-    lines = raw.select(F.array(*raw.columns).alias("fields"), F.col("_metadata.file_path").alias("file"))
-    is_header = F.exists("fields", lambda field: F.lower(field).rlike(r"^\s*trip\s+id\s*$"))
+
+    def is_heading(field: Column) -> Column:
+        return F.lower(field).rlike(r"^\s*trip\s+id\s*$")
+
+    lines = spark.read.text(path).where(F.col("value").rlike(r"(?i)trip\s+id")).select(split_fields(clean_line(F.col("value"))).alias("fields"), F.col("_metadata.file_path").alias("file"))
     names = F.transform("fields", lambda field: header_to_column(normalise_name(field)))
-    headers = saved(lines.where(is_header).select("file", names.alias("names")).distinct(), "csv-headers")
-    rows = lines.where(~F.coalesce(is_header, F.lit(False))).join(headers, "file")
+    headers = saved(lines.where(F.exists("fields", is_heading)).select("file", names.alias("names")).distinct(), "csv-headers")
+    # The widest file decides; shorter rows end in nulls.
+    columns = [f"field_{k}" for k in range(headers.agg(F.max(F.size("names"))).first()[0] or 1)]
+    options = dict(header="false", escape='"', ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false", emptyValue="", multiLine=str(line_breaks).lower())
+    raw = spark.read.options(**options).schema(", ".join(f"{c} string" for c in columns)).csv(path)
+    split = raw.select(F.array(*columns).alias("fields"), F.col("_metadata.file_path").alias("file"))
+    rows = split.where(~F.coalesce(F.exists("fields", is_heading), F.lit(False))).join(headers, "file")
 
     def value(name: str, kind: T.DataType):
         text = F.get("fields", (F.array_position("names", name) - 1).cast("int"))

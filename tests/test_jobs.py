@@ -136,7 +136,7 @@ def test_run_report_resumes_after_a_stop(spark, data_dir, tmp_path, monkeypatch)
 def test_csv_files_bind_by_heading(spark, tmp_path):
     (tmp_path / "a.csv").write_text('Trip ID,Company,Trip Start Timestamp,Fare\nt1,"A, ""B""\nC\\",01/02/2021 03:04:05 PM,1.5\n')
     (tmp_path / "b.csv").write_text("fare,TRIP  START timestamp,company, Trip ID \n,12/31/2020 12:00:00 AM, x ,t2\n")
-    got = {r["trip_id"]: r for r in load_trip_csv(spark, str(tmp_path)).collect()}
+    got = {r["trip_id"]: r for r in load_trip_csv(spark, str(tmp_path), line_breaks=True).collect()}
     assert set(got) == {"t1", "t2"} and list(got["t1"].asDict()) == TRIP_COLUMNS
     assert (got["t1"]["company"], got["t1"]["start_ts"], got["t1"]["fare"]) == ('A, "B"\nC\\', datetime(2021, 1, 2, 15, 4, 5), 1.5)
     assert (got["t2"]["company"], got["t2"]["start_ts"], got["t2"]["fare"]) == (" x ", datetime(2020, 12, 31), None)
@@ -145,4 +145,22 @@ def test_csv_files_bind_by_heading(spark, tmp_path):
 def test_csv_round_trip_keeps_line_breaks(spark, tmp_path):
     row = tuple("a\nb" if c == "company" else None for c in TRIP_COLUMNS)
     csv_sink(spark.createDataFrame([row], TRIP_SCHEMA), str(tmp_path / "out"))
-    assert [r["company"] for r in csv_scan(spark, str(tmp_path / "out"), schema=TRIP_SCHEMA).collect()] == ["a\nb"]
+    assert [r["company"] for r in csv_scan(spark, str(tmp_path / "out"), schema=TRIP_SCHEMA, line_breaks=True).collect()] == ["a\nb"]
+
+
+def test_csv_files_with_different_columns_all_load(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("Trip ID,Fare\nt1,1.5\n")
+    (tmp_path / "b.csv").write_text("Zone,Extra,Note,Fare,Company,Trip ID\n1,2,3,2.5,X,t2\n,,,,,t3\n")
+    got = {r["trip_id"]: (r["fare"], r["company"]) for r in load_trip_csv(spark, str(tmp_path)).collect()}
+    assert got == {"t1": (1.5, None), "t2": (2.5, "X"), "t3": (None, None)}
+
+
+def test_a_large_csv_file_is_read_by_many_tasks(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("Trip ID,Fare\n" + "".join(f"t{k},1.5\n" for k in range(50_000)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        for rows in (load_trip_csv(spark, str(tmp_path)), csv_scan(spark, str(tmp_path))):
+            assert rows.select(F.spark_partition_id()).distinct().count() > 3 and rows.count() == 50_000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
