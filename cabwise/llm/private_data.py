@@ -1,10 +1,12 @@
 """Personal data in texts, and the terms that give it away.
 
 Mail addresses, IP addresses, card and phone numbers are found by pattern.
-They are the protected entities. Words that stand near them are weighed by how
-much of an entity's information they disclose: with p(e) the share of entity e
-among all words and p(e|t) how often term t stands near e, a term discloses
-`1 - log p(e|t) / log p(e)` of it, from 0 (nothing) to 1 (t gives e away).
+Each value is a protected entity, and so is having a value of a kind at all: a
+name may stand beside another address each time. Words that stand near entities
+are weighed by how much of an entity's information they disclose: with p(e) the
+share of texts that hold entity e, and p(e|t) the share of the texts with term t
+in which t stands near e, a term discloses `1 - log p(e|t) / log p(e)` of it,
+from 0 (nothing) to 1 (t gives e away).
 Terms above a threshold are marked as well, wherever they stand. Marked spans
 can be replaced by the name of their kind. Everything runs as DataFrame
 expressions.
@@ -139,46 +141,34 @@ def disclosing_terms(found: DataFrame, most_disclosed: float = MOST_DISCLOSED) -
     def place(span: Column) -> Column:
         before, after = _around(F.col("blocks"), span)
         return F.struct(
-            span["start"].alias("start"),
-            F.lower(span["value"]).alias("entity"),
+            F.array(F.lower(span["value"]), span["kind"]).alias("entities"),
             F.regexp_replace(before, r"^[\p{L}\p{N}]++", "").alias("before"),
             F.regexp_replace(after, r"[\p{L}\p{N}]++$", "").alias("after"),
         )
 
     holding = found.where(F.size("base") > 0).select(F.xxhash64("text").alias("key"), "base", text_blocks(F.col("text")).alias("blocks"))
     places = holding.select("key", F.inline(F.transform("base", place)))
-    places = saved(places.distinct(), "entities")
-    near = places.select("key", "entity", F.explode(F.concat(_words(F.col("before")), _words(F.col("after")))).alias("term"))
-    together = (
-        near.groupBy("entity", "term", "key")
-        .agg(F.count("*").alias("n"))
-        .groupBy("entity", "term")
-        .agg(F.sum("n").alias("together"), F.count("*").alias("texts"))
-        .where(F.col("texts") >= LEAST_TEXTS)
-    )
+    places = saved(places.select("key", F.explode("entities").alias("entity"), "before", "after"), "entities")
+    near = places.select("key", "entity", F.explode(F.array_union(_words(F.col("before")), _words(F.col("after")))).alias("term"))
+    together = near.distinct().groupBy("entity", "term").agg(F.count("*").alias("together")).where(F.col("together") >= LEAST_TEXTS)
     together = saved(together, "together")
-    terms = together.select("term").distinct()
+    # No word is empty, so the empty term counts the texts.
+    terms = together.select("term").union(together.sparkSession.createDataFrame([("",)], "term string")).distinct()
     candidates = terms.count()
-    if not candidates:
-        return terms
-    terms = terms.withColumn("candidate", F.col("term"))
+    if candidates == 1:
+        return terms.where("term != ''")
+    texts = found.select("text").distinct()
     counts = saved(
-        found.select("text").distinct().select(F.explode(_words(F.col("text"))).alias("term"))
-        .join(F.broadcast(terms) if candidates <= MOST_BROADCAST else terms, "term", "left")
-        .groupBy("candidate")
+        texts.select(F.explode(F.array_union(_words(F.col("text")), F.array(F.lit("")))).alias("term"))
+        .join(F.broadcast(terms) if candidates <= MOST_BROADCAST else terms, "term")
+        .groupBy("term")
         .agg(F.count("*").alias("n_term")),
         "term-counts",
     )
-    total = counts.select(F.sum("n_term")).first()[0]
-    seen = places.groupBy("entity").agg(F.count("*").alias("n_entity"))
-    disclosed = 1 - F.log(F.least(F.lit(1.0), F.col("together") / F.col("n_term"))) / F.log(F.col("n_entity") / F.lit(total))
-    return (
-        together.join(counts.withColumnRenamed("candidate", "term"), "term")
-        .join(seen, "entity")
-        .where(disclosed > most_disclosed)
-        .select("term")
-        .distinct()
-    )
+    total = counts.where("term = ''").first()["n_term"]
+    seen = places.select("key", "entity").distinct().groupBy("entity").agg(F.count("*").alias("n_entity"))
+    disclosed = 1 - F.log(F.col("together") / F.col("n_term")) / F.log(F.col("n_entity") / F.lit(total + 1))
+    return together.join(counts, "term").join(seen, "entity").where(disclosed > most_disclosed).select("term").distinct()
 
 
 def find_private_data(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -155,6 +155,16 @@ def test_terms_are_found_in_one_template_and_despite_copies(spark):
     assert {tuple(sorted((s["kind"], s["value"].lower()) for s in r["spans"])) for r in found} == {(("email", "q@mail.example"), ("term", "quillfeather"))}
 
 
+def test_a_name_beside_addresses_seen_once_is_found(spark):
+    # People and addresses are made up for the test.
+    rows = [(i, f"{prose(i, 40)} write to Quillfeather at box{i}@mail{i}.example {prose(i + 500, 40)}") for i in range(30)]
+    rows += [(100 + i, f"{prose(i + 100, 60)} write to box{i}@post{i}.example at {prose(i + 700, 40)}") for i in range(60)]
+    rows += [(1000 + i, f"{prose(1000 + i, 200)} write at to {prose(2000 + i, 200)}") for i in range(300)]
+    found = private_data.find_private_data(table(spark, rows)).collect()
+    terms = {s["value"].lower() for r in found for s in r["spans"] if s["kind"] == "term"}
+    assert terms == {"quillfeather"}
+
+
 def test_languages_are_told_apart(spark):
     alphabets = {"aa": "abcdefgh", "bb": "ghijklmn", "cc": "éèàôûüst"}
     def text(lang, seed):
