@@ -1,7 +1,7 @@
 """Streaming ingestion of export files and the aggregates fed by it.
 
 ``ingest_export_stream`` reads export lines as files arrive in a landing
-folder (one file per delivered export), classifies and parses them per
+folder (each holding whole exports), classifies and parses them per
 micro-batch, and appends accepted rows to the table of delivered rows and
 rejects to the quarantine -- exactly once, because each batch owns its
 partition and replays leave it as it is. ``first_rows_stream`` reads the
@@ -55,13 +55,13 @@ QUARANTINE_SCHEMA = T.StructType(
 )
 
 
-def export_line_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Export lines from Parquet files arriving in ``landing_dir`` (declared schema)."""
-    return (
-        spark.readStream.schema(EXPORT_LINE_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing_dir)
-    )
+def export_line_stream(spark: SparkSession, landing_dir: str, bytes_per_batch: int = 256 << 20) -> DataFrame:
+    """Export lines from Parquet files arriving in ``landing_dir`` (declared schema).
+
+    A batch takes files up to a total size, so that a backlog of many small
+    files takes a few batches.
+    """
+    return st.arriving_files(spark, EXPORT_LINE_SCHEMA, landing_dir, bytes_per_batch)
 
 
 def _ingest_batch(delivered_path: str, quarantine_path: str):
@@ -126,8 +126,12 @@ def trip_table(spark: SparkSession, trips_path: str) -> DataFrame:
 
 
 def trip_stream(spark: SparkSession, trips_path: str) -> DataFrame:
-    """The ingested trip table read as a stream, batch by batch."""
-    return spark.readStream.schema(PARSED_SCHEMA).option("maxFilesPerTrigger", 1000).parquet(trips_path)
+    """The ingested trip table read as a stream.
+
+    All new files are taken at once: the jobs below need each written batch
+    whole, as its files come in no particular order.
+    """
+    return spark.readStream.schema(PARSED_SCHEMA).parquet(trips_path)
 
 
 # --------------------------------------------------------------------------- daily pickups

@@ -29,8 +29,8 @@ _BASE_SCHEMA = T.StructType([*TRIP_SCHEMA.fields, T.StructField("bucket", T.Inte
 MERGED_COLUMNS = ["trip_id", *[c for c in REVISABLE], "revision_id", "revised_at"]
 
 
-def revision_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
-    return spark.readStream.schema(REVISION_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir)
+def revision_stream(spark: SparkSession, landing_dir: str, bytes_per_batch: int = 256 << 20) -> DataFrame:
+    return st.arriving_files(spark, REVISION_SCHEMA, landing_dir, bytes_per_batch)
 
 
 def _bucket(buckets: int) -> Column:

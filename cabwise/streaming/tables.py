@@ -19,6 +19,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def arriving_files(spark: SparkSession, schema, folder: str, bytes_per_batch: int) -> DataFrame:
+    """Parquet files as they arrive in a folder, oldest first, in batches of about ``bytes_per_batch``."""
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch).parquet(folder)
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Publish one micro-batch's rows as partition ``batch_id``, unless that has been done."""
     if exists(df.sparkSession, f"{path}/batch_id={int(batch_id)}"):
