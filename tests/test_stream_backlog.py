@@ -33,3 +33,11 @@ def test_days_of_a_backlog(spark, backlog):
     es.finish_daily_pickups(spark, f"{backlog}/counts", f"{backlog}/days")
     got = {r["day"]: (r["trips"], r["fare_sum"]) for r in spark.read.parquet(f"{backlog}/days").collect()}
     assert got == {date(2021, 3, k): (1, 2.5) if k > 1 else (2, 3.5) for k in range(1, 11)}
+
+
+def test_a_batch_of_very_many_files_is_taken_whole(spark, tmp_path):
+    fields = {f.name: F.lit(None).cast(f.dataType).alias(f.name) for f in es.PARSED_SCHEMA.fields if f.name != "batch_id"}
+    fields |= {"row_key": F.col("id").cast("string").alias("row_key"), "file_name": F.lit("f").alias("file_name"), "line_no": F.col("id").alias("line_no")}
+    st.write_batch(spark.range(1100, numPartitions=1100).select(*fields.values()), str(tmp_path / "delivered"), 0)
+    es.first_rows_stream(spark, str(tmp_path / "delivered"), str(tmp_path / "trips"), str(tmp_path / "check"), ONCE).awaitTermination()
+    assert es.trip_table(spark, str(tmp_path / "trips")).count() == 1100
