@@ -41,3 +41,9 @@ def test_a_batch_of_very_many_files_is_taken_whole(spark, tmp_path):
     st.write_batch(spark.range(1100, numPartitions=1100).select(*fields.values()), str(tmp_path / "delivered"), 0)
     es.first_rows_stream(spark, str(tmp_path / "delivered"), str(tmp_path / "trips"), str(tmp_path / "check"), ONCE).awaitTermination()
     assert es.trip_table(spark, str(tmp_path / "trips")).count() == 1100
+
+
+def test_first_trip_ids_of_a_backlog(spark, backlog):
+    es.first_trip_ids_stream(es.trip_stream(spark, f"{backlog}/trips"), f"{backlog}/first", f"{backlog}/check-ids", ONCE).awaitTermination()
+    got = {r["trip_id"]: (r["file_name"], r["line_no"], r["deliveries"]) for r in es.current_first_trip_ids(spark, f"{backlog}/first").collect()}
+    assert got == {f"t{k}": (f"trips_202103{k:02d}.csv", 2, 1) for k in range(1, 11)} | {"again": ("trips_20210301.csv", 3, 1)}
