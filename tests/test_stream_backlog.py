@@ -47,3 +47,8 @@ def test_first_trip_ids_of_a_backlog(spark, backlog):
     es.first_trip_ids_stream(es.trip_stream(spark, f"{backlog}/trips"), f"{backlog}/first", f"{backlog}/check-ids", ONCE).awaitTermination()
     got = {r["trip_id"]: (r["file_name"], r["line_no"], r["deliveries"]) for r in es.current_first_trip_ids(spark, f"{backlog}/first").collect()}
     assert got == {f"t{k}": (f"trips_202103{k:02d}.csv", 2, 1) for k in range(1, 11)} | {"again": ("trips_20210301.csv", 3, 1)}
+
+
+def test_area_totals_of_a_backlog(spark, backlog):
+    es.area_totals_stream(es.trip_stream(spark, f"{backlog}/trips"), f"{backlog}/totals", f"{backlog}/check-totals", ONCE).awaitTermination()
+    assert [tuple(r) for r in es.current_totals(spark, f"{backlog}/totals").collect()] == [(8, 11, 26.0, 10, datetime(2021, 3, 10, 10))]
