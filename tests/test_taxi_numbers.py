@@ -46,3 +46,7 @@ def test_numbers_follow_the_order_of_ids(spark):
 
 def test_idle_time_shuffles_numbers(spark, tmp_path, monkeypatch):
     assert _kind_of_taxi(monkeypatch, spark, tmp_path, time_profiles, "idle_time", time_profiles.taxi_idle_time) == ["bigint"]
+
+
+def test_shifts_shuffle_numbers(spark, tmp_path, monkeypatch):
+    assert _kind_of_taxi(monkeypatch, spark, tmp_path, time_profiles, "shifts", time_profiles.taxi_shifts) == ["bigint"]
