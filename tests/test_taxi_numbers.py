@@ -50,3 +50,7 @@ def test_idle_time_shuffles_numbers(spark, tmp_path, monkeypatch):
 
 def test_shifts_shuffle_numbers(spark, tmp_path, monkeypatch):
     assert _kind_of_taxi(monkeypatch, spark, tmp_path, time_profiles, "shifts", time_profiles.taxi_shifts) == ["bigint"]
+
+
+def test_overlaps_shuffle_numbers(spark, tmp_path, monkeypatch):
+    assert _kind_of_taxi(monkeypatch, spark, tmp_path, taxi_sequences, "overlaps", taxi_sequences.overlapping_taxi_trips) == ["bigint"]
