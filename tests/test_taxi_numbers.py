@@ -54,3 +54,7 @@ def test_shifts_shuffle_numbers(spark, tmp_path, monkeypatch):
 
 def test_overlaps_shuffle_numbers(spark, tmp_path, monkeypatch):
     assert _kind_of_taxi(monkeypatch, spark, tmp_path, taxi_sequences, "overlaps", taxi_sequences.overlapping_taxi_trips) == ["bigint"]
+
+
+def test_empty_moves_shuffle_numbers(spark, tmp_path, monkeypatch):
+    assert _kind_of_taxi(monkeypatch, spark, tmp_path, taxi_sequences, "empty_moves", taxi_sequences.empty_taxi_moves) == ["bigint"]
