@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 from cabwise.functions.scalar import round_doubles
 from cabwise.operators.cleaning import distinct_rows
 from cabwise.operators.spatial import stack_endpoints
+from cabwise.operators.taxis import taxi_numbers, with_ids, with_numbers
 from cabwise.sources import tables
 from cabwise.sources.tables import TRIP_COLUMNS, TRIP_SCHEMA
 from cabwise.storage import fresh_folder
@@ -19,8 +20,14 @@ from cabwise.storage import fresh_folder
 
 
 def write_distinct_trips(trips: DataFrame, out_path: str) -> DataFrame:
-    """Write one row per distinct trip record and return the written table."""
-    distinct_rows(trips).write.mode("errorifexists").parquet(out_path)
+    """Write one row per distinct trip record and return the written table.
+
+    Within a file, rows are in the order of their taxis, as equal ids side by
+    side take little space.
+    """
+    taxis = taxi_numbers(trips)
+    rows = with_ids(distinct_rows(with_numbers(trips, taxis)), taxis)
+    rows.sortWithinPartitions("taxi_id").write.mode("errorifexists").parquet(out_path)
     return tables.read_trips(trips.sparkSession, out_path)
 
 
@@ -77,9 +84,11 @@ def write_by_start_month(trips: DataFrame, out_path: str) -> DataFrame:
     month's folder. Small months are written by one task each; Spark splits a large
     one over several.
     """
-    rows = distinct_rows(trips).withColumn("start_month", F.trunc("start_ts", "month").cast("date"))
+    taxis = taxi_numbers(trips)
+    rows = distinct_rows(with_numbers(trips, taxis)).withColumn("start_month", F.trunc("start_ts", "month").cast("date"))
     (
-        rows.hint("rebalance", "start_month")
+        with_ids(rows.hint("rebalance", "start_month"), taxis)
+        .sortWithinPartitions("start_month", "taxi_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("start_month")

@@ -58,3 +58,8 @@ def test_overlaps_shuffle_numbers(spark, tmp_path, monkeypatch):
 
 def test_empty_moves_shuffle_numbers(spark, tmp_path, monkeypatch):
     assert _kind_of_taxi(monkeypatch, spark, tmp_path, taxi_sequences, "empty_moves", taxi_sequences.empty_taxi_moves) == ["bigint"]
+
+
+def test_distinct_trips_keep_taxis_side_by_side(spark, tmp_path):
+    record_quality.write_distinct_trips(_trips(spark).union(_trips(spark)), str(tmp_path / "distinct"))
+    assert _side_by_side(spark, str(tmp_path / "distinct"))
