@@ -63,3 +63,8 @@ def test_empty_moves_shuffle_numbers(spark, tmp_path, monkeypatch):
 def test_distinct_trips_keep_taxis_side_by_side(spark, tmp_path):
     record_quality.write_distinct_trips(_trips(spark).union(_trips(spark)), str(tmp_path / "distinct"))
     assert _side_by_side(spark, str(tmp_path / "distinct"))
+
+
+def test_months_keep_taxis_side_by_side(spark, tmp_path):
+    record_quality.write_by_start_month(_trips(spark), str(tmp_path / "months"))
+    assert _side_by_side(spark, str(tmp_path / "months"))
