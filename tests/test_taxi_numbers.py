@@ -68,3 +68,8 @@ def test_distinct_trips_keep_taxis_side_by_side(spark, tmp_path):
 def test_months_keep_taxis_side_by_side(spark, tmp_path):
     record_quality.write_by_start_month(_trips(spark), str(tmp_path / "months"))
     assert _side_by_side(spark, str(tmp_path / "months"))
+
+
+def test_revised_table_keeps_taxis_side_by_side(spark, tmp_path):
+    revisions.write_revised_table(_trips(spark), spark.createDataFrame([], tables.REVISION_SCHEMA), str(tmp_path / "revised"))
+    assert _side_by_side(spark, str(next((tmp_path / "revised" / "versions").iterdir()) / "trips"))
