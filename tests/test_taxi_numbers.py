@@ -73,3 +73,8 @@ def test_months_keep_taxis_side_by_side(spark, tmp_path):
 def test_revised_table_keeps_taxis_side_by_side(spark, tmp_path):
     revisions.write_revised_table(_trips(spark), spark.createDataFrame([], tables.REVISION_SCHEMA), str(tmp_path / "revised"))
     assert _side_by_side(spark, str(next((tmp_path / "revised" / "versions").iterdir()) / "trips"))
+
+
+def test_unified_table_keeps_taxis_side_by_side(spark, tmp_path):
+    export_feed.write_unified_table(_trips(spark), _trips(spark), str(tmp_path / "unified"))
+    assert _side_by_side(spark, str(tmp_path / "unified"))
