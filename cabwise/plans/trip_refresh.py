@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabwise.functions.scalar import round_doubles
+from cabwise.operators.taxis import taxi_numbers, with_ids, with_numbers
 from cabwise.plans.export_feed import PARSE_EXPORT_LINES_SQL, land_export_lines
 from cabwise.plans.revisions import REVISABLE, latest_revisions, orphans
 from cabwise.plans.time_profiles import wall_clock_micros
@@ -68,9 +69,11 @@ def refresh(trips: DataFrame, lines: DataFrame, revisions: DataFrame, table_path
         missing = F.when(F.col("trip_id").isNull(), "trip_id").when(F.col("start_ts").isNull(), "start_ts")
         unusable = parsed.select("file_name", "line_no", F.lit("no_key").alias("reason"), missing.alias("bad_column")).where("bad_column is not null")
         unusable.join(lines, ["file_name", "line_no"]).select("file_name", "line_no", "reason", "bad_column", "line").write.mode("append").parquet(f"{folder}/quarantine")
-        merged = merged_trips(trips, parsed.where(missing.isNull()), revisions)
+        taxis = taxi_numbers(trips.select("taxi_id").union(parsed.select("taxi_id")))
+        merged = merged_trips(with_numbers(trips, taxis), with_numbers(parsed, taxis).where(missing.isNull()), revisions)
         # Large months are spread over several tasks, small ones share one.
-        merged.hint("rebalance", "state", "month").write.partitionBy("state", "month").parquet(f"{folder}/trips")
+        merged = with_ids(merged.hint("rebalance", "state", "month"), taxis)
+        merged.sortWithinPartitions("state", "month", "taxi_id").write.partitionBy("state", "month").parquet(f"{folder}/trips")
         written = spark.read.schema(merged.schema).parquet(f"{folder}/trips")
         month_report(written).write.parquet(f"{folder}/months")
         orphans(written, revisions).write.parquet(f"{folder}/orphans")

@@ -78,3 +78,8 @@ def test_revised_table_keeps_taxis_side_by_side(spark, tmp_path):
 def test_unified_table_keeps_taxis_side_by_side(spark, tmp_path):
     export_feed.write_unified_table(_trips(spark), _trips(spark), str(tmp_path / "unified"))
     assert _side_by_side(spark, str(tmp_path / "unified"))
+
+
+def test_refreshed_table_keeps_taxis_side_by_side(spark, tmp_path):
+    nothing = [spark.createDataFrame([], schema) for schema in (tables.EXPORT_LINE_SCHEMA, tables.REVISION_SCHEMA)]
+    assert _side_by_side(spark, trip_refresh.refresh(_trips(spark), *nothing, str(tmp_path / "table")) + "/trips")
