@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from cabwise.operators.taxis import taxi_numbers, with_ids, with_numbers
 from cabwise.plans.revisions import REVISABLE, REVISION_PAYLOAD, base_trips
 from cabwise.sources.tables import REVISION_SCHEMA, TRIP_SCHEMA
 from cabwise.streaming import tables as st
@@ -39,8 +40,9 @@ def _bucket(buckets: int) -> Column:
 
 def write_base_table(trips: DataFrame, base_path: str, buckets: int = BUCKETS) -> None:
     """The starting trip table: one base version per trip id, a folder per bucket of ids."""
-    base = base_trips(trips).select("*", _bucket(buckets))
-    base.hint("rebalance", "bucket").write.mode("errorifexists").partitionBy("bucket").parquet(base_path)
+    taxis = taxi_numbers(trips)
+    base = base_trips(with_numbers(trips, taxis)).select("*", _bucket(buckets))
+    with_ids(base.hint("rebalance", "bucket"), taxis).sortWithinPartitions("bucket", "taxi_id").write.mode("errorifexists").partitionBy("bucket").parquet(base_path)
 
 
 def _merge_changes(base_path: str, changes_path: str, buckets: int):

@@ -83,3 +83,8 @@ def test_unified_table_keeps_taxis_side_by_side(spark, tmp_path):
 def test_refreshed_table_keeps_taxis_side_by_side(spark, tmp_path):
     nothing = [spark.createDataFrame([], schema) for schema in (tables.EXPORT_LINE_SCHEMA, tables.REVISION_SCHEMA)]
     assert _side_by_side(spark, trip_refresh.refresh(_trips(spark), *nothing, str(tmp_path / "table")) + "/trips")
+
+
+def test_base_table_keeps_taxis_side_by_side(spark, tmp_path):
+    revision_stream.write_base_table(_trips(spark), str(tmp_path / "base"), buckets=2)
+    assert _side_by_side(spark, str(tmp_path / "base"))
