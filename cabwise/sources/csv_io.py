@@ -75,18 +75,25 @@ def load_trip_csv(spark: SparkSession, path: str, timestamp_format: str = "MM/dd
     def is_heading(field: Column) -> Column:
         return F.lower(field).rlike(r"^\s*trip\s+id\s*$")
 
-    lines = spark.read.text(path).where(F.col("value").rlike(r"(?i)trip\s+id")).select(split_fields(clean_line(F.col("value"))).alias("fields"), F.col("_metadata.file_path").alias("file"))
+    # Searching for a plain word first spares most lines the pattern.
+    lines = spark.read.text(path).where(F.lower("value").contains("trip") & F.col("value").rlike(r"(?i)trip\s+id")).select(split_fields(clean_line(F.col("value"))).alias("fields"), F.col("_metadata.file_path").alias("file"))
     names = F.transform("fields", lambda field: header_to_column(normalise_name(field)))
-    headers = saved(lines.where(F.exists("fields", is_heading)).select("file", names.alias("names")).distinct(), "csv-headers")
+    # A trip may hold a heading's text too; the line with the most known columns is the header.
+    known = F.size(F.array_intersect("names", F.array(*map(F.lit, TRIP_SCHEMA.names))))
+    found = lines.where(F.exists("fields", is_heading)).select("file", names.alias("names"))
+    headers = saved(found.groupBy("file").agg(F.max_by("names", known).alias("names")), "csv-headers")
     # The widest file decides; shorter rows end in nulls.
     columns = [f"field_{k}" for k in range(headers.agg(F.max(F.size("names"))).first()[0] or 1)]
     options = dict(header="false", escape='"', ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false", emptyValue="", multiLine=str(line_breaks).lower())
     raw = spark.read.options(**options).schema(", ".join(f"{c} string" for c in columns)).csv(path)
     split = raw.select(F.array(*columns).alias("fields"), F.col("_metadata.file_path").alias("file"))
-    rows = split.where(~F.coalesce(F.exists("fields", is_heading), F.lit(False))).join(headers, "file")
+    # Where each column stands is looked up once for a file, not for each row.
+    places = headers.select("file", *((F.array_position("names", f.name) - 1).cast("int").alias(f"at_{f.name}") for f in TRIP_SCHEMA.fields))
+    joined = split.join(places, "file")
+    rows = joined.where(~F.coalesce(is_heading(F.get("fields", F.col("at_trip_id"))), F.lit(False)))
 
     def value(name: str, kind: T.DataType):
-        text = F.get("fields", (F.array_position("names", name) - 1).cast("int"))
+        text = F.get("fields", F.col(f"at_{name}"))
         text = F.when(text != "", text)
         return (F.to_timestamp_ntz(text, F.lit(timestamp_format)) if isinstance(kind, T.TimestampNTZType) else text.cast(kind)).alias(name)
 

@@ -155,6 +155,12 @@ def test_csv_files_with_different_columns_all_load(spark, tmp_path):
     assert got == {"t1": (1.5, None), "t2": (2.5, "X"), "t3": (None, None)}
 
 
+def test_only_the_heading_of_the_id_marks_a_header(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("Fare,Company,Trip ID\n1.5,Trip ID,t1\nFare,Company,Trip ID\n2.5,X,t2\n")
+    got = {r["trip_id"]: (r["fare"], r["company"]) for r in load_trip_csv(spark, str(tmp_path)).collect()}
+    assert got == {"t1": (1.5, "Trip ID"), "t2": (2.5, "X")}
+
+
 def test_a_large_csv_file_is_read_by_many_tasks(spark, tmp_path):
     (tmp_path / "a.csv").write_text("Trip ID,Fare\n" + "".join(f"t{k},1.5\n" for k in range(50_000)))
     before = spark.conf.get("spark.sql.files.maxPartitionBytes")
