@@ -4,6 +4,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
+from cabwise.operators.cleaning import distinct_rows, narrow_rows
 from cabwise.operators.taxis import taxi_numbers, with_ids, with_numbers
 from cabwise.plans import export_feed, record_quality, revisions, taxi_sequences, time_profiles, trip_refresh
 from cabwise.sources import tables
@@ -44,6 +45,36 @@ def test_numbers_follow_the_order_of_ids(spark):
     assert again.schema == trips.schema and again.exceptAll(trips).isEmpty() and again.count() == 61
 
 
+def test_trips_are_not_shuffled_to_look_up_numbers(spark, capsys):
+    """Also if Spark would not broadcast the table of taxis by itself."""
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "10b")
+    try:
+        trips = _trips(spark)
+        taxis = taxi_numbers(trips)
+        with_ids(with_numbers(trips, taxis), taxis).explain()
+    finally:
+        spark.conf.set(limit, before)
+    plan = capsys.readouterr().out
+    assert plan.count("BroadcastHashJoin") == 2 and "hashpartitioning" not in plan
+
+
+def test_narrow_rows_differ_as_whole_rows_do(spark):
+    nan = float("nan")
+    rows = [("a", 1, None, "x", 0.0), ("a", 1, None, "x", -0.0), ("a", None, 1, "x", 0.0), ("a", 1, 1, "x", 0.0), ("a", 1, 1, None, nan), ("a", 1, 1, None, nan), ("b", 1, 1, None, nan), (None, 1, 1, None, nan)]
+    table = spark.createDataFrame(rows, "taxi_id string, pickup int, dropoff int, company string, fare double")
+    got = distinct_rows(narrow_rows(table, ["taxi_id"]))
+    assert sorted(r["taxi_id"] or "" for r in got.collect()) == sorted(r["taxi_id"] or "" for r in distinct_rows(table).collect()) == ["", "a", "a", "a", "a", "b"]
+
+
+def test_shifts_do_not_shuffle_other_columns(spark, tmp_path, capsys):
+    _trips(spark).write.parquet(str(tmp_path / "trip_records.parquet"))
+    time_profiles.taxi_shifts(spark, str(tmp_path)).explain()
+    shuffled = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffled and not any("company" in line for line in shuffled)
+
+
 def test_idle_time_shuffles_numbers(spark, tmp_path, monkeypatch):
     assert _kind_of_taxi(monkeypatch, spark, tmp_path, time_profiles, "idle_time", time_profiles.taxi_idle_time) == ["bigint"]
 
