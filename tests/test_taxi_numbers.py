@@ -119,3 +119,18 @@ def test_refreshed_table_keeps_taxis_side_by_side(spark, tmp_path):
 def test_base_table_keeps_taxis_side_by_side(spark, tmp_path):
     revision_stream.write_base_table(_trips(spark), str(tmp_path / "base"), buckets=2)
     assert _side_by_side(spark, str(tmp_path / "base"))
+
+
+def test_empty_moves_shuffle_trip_ids_once(spark, tmp_path, capsys):
+    _trips(spark).write.parquet(str(tmp_path / "trip_records.parquet"))
+    taxi_sequences.empty_taxi_moves(spark, str(tmp_path)).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning(trip_id") == 1
+
+
+def test_empty_moves_between_stretches_of_time(spark):
+    """A trip every five hours for three weeks, and one more trip after a gap of exactly, or more than, a shift."""
+    start = datetime(2021, 3, 1)
+    hours = [*range(0, 500, 5), 501, 508]
+    rows = [(f"t{k:03d}", taxi, start + timedelta(hours=h), start + timedelta(hours=h + 1), 1, 2) for taxi in ("a", "b", None) for k, h in enumerate(hours)]
+    trips = spark.createDataFrame(rows, "trip_id string, taxi_id string, start_ts timestamp_ntz, end_ts timestamp_ntz, pickup_community_area int, dropoff_community_area int")
+    assert [tuple(r) for r in taxi_sequences.empty_moves(trips).collect()] == [(2, 1, 200, 1.0, 4 * 3600.0)]
