@@ -101,6 +101,19 @@ def test_months_keep_taxis_side_by_side(spark, tmp_path):
     assert _side_by_side(spark, str(tmp_path / "months"))
 
 
+def test_a_small_month_is_one_file_with_any_broadcast_limit(spark, tmp_path):
+    options = {"spark.sql.autoBroadcastJoinThreshold": "10b", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in options}
+    for name, value in options.items():
+        spark.conf.set(name, value)
+    try:
+        record_quality.write_by_start_month(_trips(spark), str(tmp_path / "months"))
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert len(list((tmp_path / "months").glob("start_month=*/*.parquet"))) == 1
+
+
 def test_revised_table_keeps_taxis_side_by_side(spark, tmp_path):
     revisions.write_revised_table(_trips(spark), spark.createDataFrame([], tables.REVISION_SCHEMA), str(tmp_path / "revised"))
     assert _side_by_side(spark, str(next((tmp_path / "revised" / "versions").iterdir()) / "trips"))
