@@ -77,17 +77,48 @@ FROM versions GROUP BY trip_id HAVING count(*) >= 2
 # --------------------------------------------------------------------------- monthly layout
 
 
+# A month is dealt over one task for every so many trips (about 40 MB when written).
+TRIPS_PER_FILE = 500_000
+
+# Copies of a trip are first combined where they are read if the trip has more than this share of the rows.
+MANY_COPIES = 0.001
+
+
+def _copies_combined(trips: DataFrame) -> DataFrame:
+    """The same trips, with those that have very many copies only once."""
+    found = trips.stat.freqItems(["trip_id"], MANY_COPIES).first()[0] or []
+    rows = trips.where(F.col("trip_id").isin(found)).groupBy("trip_id").count()
+    ids = [r["trip_id"] for r in rows.where(F.col("count") > max(1000, MANY_COPIES * trips.count())).collect()]
+    if not ids:
+        return trips
+    many = F.coalesce(F.col("trip_id").isin(ids), F.lit(False))
+    return trips.where(~many).unionByName(distinct_rows(trips.where(many)))
+
+
+def distinct_by_month(trips: DataFrame) -> DataFrame:
+    """Distinct trips with their start month, each month in as few partitions as its size asks for.
+
+    Trips are dealt to their months first and repeats dropped there, so that
+    whole rows are shuffled once. Equal rows get the same part of a month.
+    """
+    month = F.trunc("start_ts", "month").cast("date")
+    sizes = trips.groupBy(month.alias("__month")).agg(F.ceil(F.count(F.lit(1)) / TRIPS_PER_FILE).alias("__parts"))
+    rows = _copies_combined(trips).withColumn("start_month", month)
+    parts = rows.join(F.broadcast(sizes), F.col("start_month").eqNullSafe(F.col("__month")), "left")
+    parts = parts.select(*rows.columns, F.pmod(F.xxhash64(*trips.columns), "__parts").alias("__part"))
+    return distinct_rows(parts.repartitionByRange("start_month", "__part")).drop("__part")
+
+
 def write_by_start_month(trips: DataFrame, out_path: str) -> DataFrame:
     """Write distinct trips partitioned by start month; report each partition.
 
     Partition overwrite is dynamic, so rewriting a month replaces only that
-    month's folder. Small months are written by one task each; Spark splits a large
-    one over several.
+    month's folder. Small months are written by one task each, large ones by
+    several.
     """
     taxis = taxi_numbers(trips)
-    rows = distinct_rows(with_numbers(trips, taxis)).withColumn("start_month", F.trunc("start_ts", "month").cast("date"))
     (
-        with_ids(rows.hint("rebalance", "start_month"), taxis)
+        with_ids(distinct_by_month(with_numbers(trips, taxis)), taxis)
         .sortWithinPartitions("start_month", "taxi_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -114,6 +114,26 @@ def test_a_small_month_is_one_file_with_any_broadcast_limit(spark, tmp_path):
     assert len(list((tmp_path / "months").glob("start_month=*/*.parquet"))) == 1
 
 
+def test_months_shuffle_whole_trips_once(spark, capsys):
+    record_quality.distinct_by_month(_trips(spark)).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange rangepartitioning(start_month") == 1 and "Exchange hashpartitioning(trip_id" not in plan
+
+
+def test_months_of_many_parts_and_copies(spark, monkeypatch):
+    """Two months, one trip with very many copies and another version of it."""
+    monkeypatch.setattr(record_quality, "TRIPS_PER_FILE", 7)
+    trips = _trips(spark)
+    trips = trips.unionByName(trips.withColumn("start_ts", F.expr("start_ts + interval 1 month")))
+    first = trips.where("trip_id = 't0'").limit(1)
+    copies = first.crossJoin(spark.range(3000)).drop("id")
+    rows = trips.unionByName(trips).unionByName(copies).unionByName(first.withColumn("fare", F.lit(-0.0))).unionByName(first.withColumn("fare", F.lit(0.0)))
+    assert record_quality._copies_combined(rows).count() < 300
+    got = record_quality.distinct_by_month(rows)
+    assert got.count() == 121 and got.drop("start_month").exceptAll(rows.distinct()).isEmpty()
+    assert got.where("start_month != trunc(start_ts, 'month')").isEmpty()
+
+
 def test_revised_table_keeps_taxis_side_by_side(spark, tmp_path):
     revisions.write_revised_table(_trips(spark), spark.createDataFrame([], tables.REVISION_SCHEMA), str(tmp_path / "revised"))
     assert _side_by_side(spark, str(next((tmp_path / "revised" / "versions").iterdir()) / "trips"))
